@@ -1,0 +1,7 @@
+"""DuckDB reference SQL for the queries whose result SQL can state.
+
+Each statement runs over the input tables registered as views under their names, with
+the session in UTC. Tests compare each query with its statement as multisets.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
