@@ -84,12 +84,8 @@ class RecordTable:
         """
         out = self._conform(df)
         if self.format == "parquet":
-            tagged = out.select(
-                "*",
-                F.lit(self.keyspace).alias("keyspace"),
-                F.lit(self.table).alias("table_name"),
-            )
-            write_partitioned(tagged, self.root, run_id or uuid.uuid4().hex, batch_id)
+            run = run_id or uuid.uuid4().hex
+            out.write.mode("overwrite").parquet(f"{self.path}/run={run}/batch={int(batch_id)}")
         else:
             (
                 out.write.format(self.format)

@@ -30,9 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.text import dead_letter_text
+from quayside.functions.text import STATUS_OK, dead_letter_text, utf8_status
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC
-from quayside.operators.positions import next_positions
 from quayside.operators.records import rejected_messages, to_records
 from quayside.sources.commits import CommitLog
 from quayside.sources.tables import RecordTable
@@ -151,16 +150,32 @@ class IngestStream:
     def records(self, batch: DataFrame) -> DataFrame:
         return to_records(batch, split=self.split, delimiter=self.delimiter, clock=self._clock(batch), user=self.user)
 
+    def _summary(self, batch: DataFrame) -> list:
+        """Per topic partition of the batch: next offset and rejected message count.
+
+        One small aggregate over the cached batch (a row per partition it touches); it
+        drives the position commit and skips the quarantine write when nothing is
+        rejected.
+        """
+        status = utf8_status("value")
+        rejected = (status != STATUS_OK) if self.split else (status == "invalid_utf8")
+        return (
+            batch.groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("next_offset"), F.count(F.when(rejected, 1)).alias("rejected"))
+            .collect()
+        )
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            summary = self._summary(batch)
             records = self.records(batch).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 # Build the records before the guarded write, so a fault in the transform
                 # stops the query instead of being taken for a sink failure.
                 n = records.count()
                 self.batches.append((batch_id, n))
-                if self.quarantine is not None:
+                if self.quarantine is not None and any(r.rejected for r in summary):
                     self.quarantine.append(
                         rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
                     )
@@ -172,10 +187,12 @@ class IngestStream:
                     log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
                     if self.on_error == DEAD_LETTER:
                         self._dead_letters(records)
-                if self.commits is not None and self.group is not None:
-                    self.commits.append(
-                        next_positions(self.group, batch), run_id=self.run_id, batch_id=batch_id, metadata=f"batch {batch_id}"
+                if self.commits is not None and self.group is not None and summary:
+                    positions = batch.sparkSession.createDataFrame(
+                        [(self.group, r.topic, r.partition, r.next_offset) for r in summary],
+                        "group_id string, topic string, partition int, committed_offset long",
                     )
+                    self.commits.append(positions, run_id=self.run_id, batch_id=batch_id, metadata=f"batch {batch_id}")
             finally:
                 records.unpersist()
         finally:
