@@ -21,22 +21,33 @@ def topic_partition_volume(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): distinct messages, deliveries, null and undecodable values,
     value bytes over distinct messages, offset range and time range.
 
-    Copies of a message are identical, so the first aggregate collapses them map-side;
-    the second runs over one row per message with partial aggregation.
+    Values are reduced to their length and status before anything moves, so the shuffle
+    carries a few numbers per message, never the payload. Copies of a message are
+    identical, so the first aggregate collapses them map-side; the second runs over one
+    row per message with partial aggregation.
     """
-    per_message = messages.groupBy(*_MESSAGE_ID).agg(
+    status = utf8_status("value")
+    slim = messages.select(
+        *_MESSAGE_ID,
+        "timestamp",
+        F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"),
+        (status == "null").alias("_null"),
+        (status == "invalid_utf8").alias("_invalid"),
+    )
+    per_message = slim.groupBy(*_MESSAGE_ID).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.first("value").alias("value"),
+        F.max("_bytes").alias("_bytes"),
+        F.max("_null").alias("_null"),
+        F.max("_invalid").alias("_invalid"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
     )
-    status = utf8_status("value")
     return per_message.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("_rows").cast("long").alias("deliveries"),
-        F.count(F.when(status == "null", 1)).alias("null_values"),
-        F.count(F.when(status == "invalid_utf8", 1)).alias("invalid_values"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count(F.when(F.col("_null"), 1)).alias("null_values"),
+        F.count(F.when(F.col("_invalid"), 1)).alias("invalid_values"),
+        F.sum("_bytes").cast("long").alias("value_bytes"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("_first").alias("first_time"),

@@ -69,20 +69,24 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition) with a saved position: committed_offset,
     end_offset (one past the largest offset in the log, null if none) and lag, the
-    number of distinct offsets in the log at or after the saved position."""
+    number of distinct offsets in the log at or after the saved position.
+
+    The positions (one row per group and partition) are broadcast after a size check, so
+    the log is read once, deduplicated on the message id, and counted per group and
+    partition with partial aggregation.
+    """
     saved = saved_positions(commits).select(*_PART_KEY, "committed_offset")
     offsets = messages.select("topic", "partition", "offset").dropDuplicates()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    behind = (
+    per_group = (
         offsets.join(checked_broadcast(saved), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy(*_PART_KEY)
-        .agg(F.count(F.lit(1)).alias("lag"))
+        .agg(
+            (F.max("offset") + 1).alias("end_offset"),
+            F.count(F.when(F.col("offset") >= F.col("committed_offset"), 1)).alias("lag"),
+        )
     )
-    return (
-        saved.join(checked_broadcast(ends), ["topic", "partition"], "left")
-        .join(behind, _PART_KEY, "left")
-        .select(*_PART_KEY, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
+    return saved.join(per_group, _PART_KEY, "left").select(
+        *_PART_KEY, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")
     )
 
 

@@ -45,6 +45,7 @@ def write_partitioned(records: DataFrame, root: str, run_id: str, batch_id: int)
     (
         records.withColumn("run", F.lit(run_id))
         .withColumn("batch", F.lit(int(batch_id)))
+        .hint("rebalance", "keyspace", "table_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("keyspace", "table_name", "run", "batch")

@@ -53,14 +53,7 @@ class TopicLog:
         """
         if self.format != "parquet":
             raise ValueError("offsets of a Kafka topic are assigned by the brokers; use publish()")
-        (
-            messages.select(TOPIC_COLUMNS)
-            .withColumn(_TOPIC_DIR, F.hex(F.encode("topic", "UTF-8")))
-            .withColumn(_PARTITION_DIR, F.col("partition"))
-            .write.mode("append")
-            .partitionBy(_TOPIC_DIR, _PARTITION_DIR)
-            .parquet(self.path)
-        )
+        _write_partition_files(messages.select(TOPIC_COLUMNS), self.path)
 
     def publish(self, messages: DataFrame, partitions: int = 1) -> None:
         """Publish keyless messages: columns topic and value (text or bytes), optional
@@ -93,13 +86,7 @@ class TopicLog:
             F.lit(0).alias("timestampType"),
             (F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS)).alias("headers"),
         )
-        (
-            out.withColumn(_TOPIC_DIR, F.hex(F.encode("topic", "UTF-8")))
-            .withColumn(_PARTITION_DIR, F.col("partition"))
-            .write.mode("append")
-            .partitionBy(_TOPIC_DIR, _PARTITION_DIR)
-            .parquet(self.path)
-        )
+        _write_partition_files(out, self.path)
 
     # ---- reading -------------------------------------------------------------------
 
@@ -170,6 +157,24 @@ class TopicLog:
                 spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0")
 
 
+def _write_partition_files(messages: DataFrame, path: str) -> None:
+    """Append messages to the log folder, one folder per topic partition.
+
+    The rebalance hint gathers each topic partition's rows into few tasks before the
+    write, so an unordered input does not leave a small file per task and partition;
+    adaptive execution splits a partition that holds a large share of the rows over
+    several tasks instead of one.
+    """
+    (
+        messages.withColumn(_TOPIC_DIR, F.hex(F.encode("topic", "UTF-8")))
+        .withColumn(_PARTITION_DIR, F.col("partition"))
+        .hint("rebalance", _TOPIC_DIR, _PARTITION_DIR)
+        .write.mode("append")
+        .partitionBy(_TOPIC_DIR, _PARTITION_DIR)
+        .parquet(path)
+    )
+
+
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -92,7 +93,9 @@ class IngestStream:
     split: one record per delimiter-separated token (split jobs) or one per message
     (direct jobs). group: the consumer group whose positions are saved to commits after
     each handled batch (None saves none). quarantine: table for rejected messages.
-    write: the record writer, by default table.append.
+    write: the record writer, by default table.append. preview_rows: log that many
+    records of each batch before it is written. batches keeps (batch id, records) of
+    the most recent batches.
     """
 
     source: TopicLog
@@ -114,7 +117,8 @@ class IngestStream:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     start_positions: DataFrame | None = None
-    batches: list = field(default_factory=list)
+    preview_rows: int = 0
+    batches: deque = field(default_factory=lambda: deque(maxlen=10_000))
 
     def __post_init__(self) -> None:
         if self.on_error not in POLICIES:
@@ -175,6 +179,8 @@ class IngestStream:
                 # stops the query instead of being taken for a sink failure.
                 n = records.count()
                 self.batches.append((batch_id, n))
+                if self.preview_rows:
+                    log.info("batch %s preview:\n%s", batch_id, preview_text(records, self.preview_rows))
                 if self.quarantine is not None and any(r.rejected for r in summary):
                     self.quarantine.append(
                         rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
@@ -221,3 +227,9 @@ class IngestStream:
 
     def run(self, spark: SparkSession) -> StreamingQuery:
         return run_batches(self.messages(spark), self.handle, self.checkpoint, self.interval_seconds)
+
+
+def preview_text(records: DataFrame, n: int = 20) -> str:
+    """The first n records of a batch as text, untruncated, for a log line."""
+    rows = records.select("create_date", "create_user", "raw_data").limit(n).collect()
+    return "\n".join(f"{r.create_date} | {r.create_user} | {r.raw_data}" for r in rows)
