@@ -46,19 +46,24 @@ def _message_table(root: str, name: str, schema: T.StructType = MESSAGE_ROWS) ->
 
 def split_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, group: str = SPLIT_GROUP,
               on_error: str = DROP, write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
-              root: str | None = None, table: RecordTable | None = None) -> tuple[IngestStream, RecordTable]:
+              root: str | None = None, table: RecordTable | None = None,
+              resume_from_commits: bool = False) -> tuple[IngestStream, RecordTable]:
     """The split job over a topic under a consumer group: one record per comma token,
-    stored in my_keyspace.table_1, a failed batch dropped, positions saved after each
-    handled batch. The group starts from its saved positions in the commit log of the
-    data folder, or from the earliest offset when it has none."""
+    stored in my_keyspace.table_1 every 5 seconds, a failed batch dropped, positions saved
+    after each handled batch. A restart resumes from the checkpoint; a first run starts at
+    the earliest offset, or, with resume_from_commits, at the group's saved positions in
+    the data folder's commit log."""
     root = root or work(spark, "split-job")
     log = load_log(spark, data_dir, [topic], root)
     table = table or record_table(root, "my_keyspace", "table_1")
     commits = CommitLog(f"{root}/commits")
+    start = None
+    if resume_from_commits:
+        start = pos.saved_positions(pos.commits_for_group(read_input(spark, data_dir, "group_offsets"), group, [topic]))
     job = IngestStream(
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=True,
-        on_error=on_error, group=group, commits=commits, quarantine=_quarantine(root), interval_seconds=None,
-        write=write, max_files_per_trigger=max_files_per_trigger,
+        on_error=on_error, group=group, commits=commits, quarantine=_quarantine(root), interval_seconds=5,
+        write=write, max_files_per_trigger=max_files_per_trigger, start_positions=start,
     )
     return job, table
 
@@ -76,7 +81,8 @@ def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = No
                max_files_per_trigger: int | None = None, root: str | None = None,
                table: RecordTable | None = None) -> tuple[IngestStream, RecordTable]:
     """The direct job: topics without a consumer group from given starting offsets, one
-    unsplit record per message into my_keyspace.tabel_name, failed batches dropped.
+    unsplit record per message into my_keyspace.tabel_name every 10 seconds, failed
+    batches dropped.
 
     start is 'earliest' or {(topic, partition): first offset}; unlisted partitions start
     at the earliest offset. No position is saved and every run has a fresh checkpoint,
@@ -88,7 +94,7 @@ def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = No
     table = table or record_table(root, "my_keyspace", "tabel_name")
     job = IngestStream(
         source=log, topics=topics, table=table, checkpoint=f"{root}/checkpoints/direct", split=False,
-        on_error=DROP, group=None, quarantine=_quarantine(root), interval_seconds=None, write=write,
+        on_error=DROP, group=None, quarantine=_quarantine(root), interval_seconds=10, write=write,
         max_files_per_trigger=max_files_per_trigger, start_positions=start_table(spark, start),
     )
     return job, table
@@ -116,8 +122,9 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
                     group: str = DEAD_LETTER_GROUP, error_topic: str = DEFAULT_ERROR_TOPIC,
                     write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
                     split: bool = True, root: str | None = None) -> tuple[IngestStream, RecordTable, TopicLog]:
-    """The dead-letter job: the split job into my_keyspace.table_name, except that every
-    record of a batch whose write fails is published to the error topic."""
+    """The dead-letter job: the split job into my_keyspace.table_name every 10 seconds,
+    except that every record of a batch whose write fails is published to the error
+    topic; if that publish fails the query stops and the batch is retried on restart."""
     root = root or work(spark, "dead-letter-job")
     log = load_log(spark, data_dir, [topic], root)
     errors = TopicLog(f"{root}/errors")
@@ -125,7 +132,7 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
     job = IngestStream(
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=split,
         on_error=DEAD_LETTER, error_log=errors, error_topic=error_topic, group=group,
-        commits=CommitLog(f"{root}/commits"), quarantine=_quarantine(root), interval_seconds=None,
+        commits=CommitLog(f"{root}/commits"), quarantine=_quarantine(root), interval_seconds=10,
         write=write, max_files_per_trigger=max_files_per_trigger,
     )
     return job, table, errors
@@ -283,6 +290,37 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str, topic: str = SPLIT_TO
     return table.read(spark)
 
 
+def route_streams(spark: SparkSession, routes: DataFrame, source: TopicLog, root: str,
+                  error_log: TopicLog | None = None) -> list[IngestStream]:
+    """One ingest job per route, with the route's mode, delimiter, consumer group, trigger
+    interval and error policy, ready to run continuously.
+
+    The routes table is a settings table (tens of rows that do not grow with the data),
+    so it is read to the driver to configure the jobs.
+    """
+    streams = []
+    for r in routes.orderBy("route_name").collect():
+        policy = r.on_error if r.on_error in (FAIL, DROP, DEAD_LETTER) else FAIL
+        streams.append(
+            IngestStream(
+                source=source,
+                topics=[r.topic],
+                table=RecordTable(r.keyspace, r.table_name, root=f"{root}/tables"),
+                checkpoint=f"{root}/checkpoints/{r.route_name}",
+                split=r.mode == "split",
+                delimiter=r.delimiter if r.mode == "split" and r.delimiter is not None else ",",
+                on_error=policy,
+                error_log=(error_log or TopicLog(f"{root}/errors")) if policy == DEAD_LETTER else None,
+                error_topic=r.error_topic or DEFAULT_ERROR_TOPIC,
+                group=r.consumer_group,
+                commits=CommitLog(f"{root}/commits") if r.consumer_group else None,
+                quarantine=_quarantine(root),
+                interval_seconds=r.batch_seconds,
+            )
+        )
+    return streams
+
+
 def topic_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every routed topic into each of its target tables, in the route's mode, from
     one pass over the log."""

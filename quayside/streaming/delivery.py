@@ -92,7 +92,8 @@ class IngestStream:
 
     split: one record per delimiter-separated token (split jobs) or one per message
     (direct jobs). group: the consumer group whose positions are saved to commits after
-    each handled batch (None saves none). quarantine: table for rejected messages.
+    each handled batch (None saves none). interval_seconds: the trigger of a continuous
+    run. quarantine: table for rejected messages.
     write: the record writer, by default table.append. preview_rows: log that many
     records of each batch before it is written. batches keeps (batch id, records) of
     the most recent batches.
@@ -225,8 +226,14 @@ class IngestStream:
         )
         self.error_log.publish(letters)
 
-    def run(self, spark: SparkSession) -> StreamingQuery:
-        return run_batches(self.messages(spark), self.handle, self.checkpoint, self.interval_seconds)
+    def run(self, spark: SparkSession, once: bool = True) -> StreamingQuery:
+        """Run the job. once=True processes everything available and stops; otherwise the
+        query triggers every interval_seconds until the caller stops it."""
+        if once:
+            return run_batches(self.messages(spark), self.handle, self.checkpoint, None)
+        return run_batches(
+            self.messages(spark), self.handle, self.checkpoint, self.interval_seconds or 0, until_caught_up=False
+        )
 
 
 def preview_text(records: DataFrame, n: int = 20) -> str:
