@@ -54,12 +54,29 @@ def position_resets(commits: DataFrame, bucket: str = "1 hour") -> DataFrame:
     )
 
 
+def snapshot_positions(spark, positions: DataFrame, folder: str) -> DataFrame:
+    """A fixed copy of start positions for a stream, kept in the job's folder.
+
+    The static side of a stream-static join is evaluated again for every micro-batch; a
+    stream that commits to the log its positions come from would otherwise see its own
+    commits and skip rows. The copy is written once per checkpoint folder and read back
+    on every restart, so all batches of a run filter against the same positions.
+    """
+    from quayside.sources import files
+
+    cols = positions.select("topic", "partition", "committed_offset")
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        cols.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(cols.schema).parquet(folder)
+
+
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's position (columns topic, partition,
     committed_offset); partitions without one are read from the earliest offset.
 
     positions has one row per topic partition, so it is broadcast after a size check;
-    a streaming messages side keeps its plan streaming (stream-static join).
+    a streaming messages side keeps its plan streaming (stream-static join), and then
+    positions should be a snapshot (see snapshot_positions).
     """
     pos = checked_broadcast(positions.select("topic", "partition", F.col("committed_offset").alias("_start")))
     joined = messages.join(pos, ["topic", "partition"], "left")

@@ -181,29 +181,39 @@ def _collect_rows(root: str, name: str) -> tuple[RecordTable, Callable[[DataFram
     return out, write
 
 
-def topic_stream_resume(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC,
-                        root: str | None = None) -> DataFrame:
-    """Read a topic under a consumer group from its saved positions in the commit log.
-
-    Rows at or after each partition's saved position are delivered (partitions without a
-    commit start at the earliest offset). After each handled batch the group's new
-    positions are appended to the commit log; the checkpoint makes a restarted reader
-    continue with rows it has not yet returned.
+def resume_reader(spark: SparkSession, log: TopicLog, commits: CommitLog, group: str, topic: str, root: str,
+                  checkpoint: str | None = None) -> RecordTable:
+    """Deliver the rows of a topic at or after the group's saved positions, once.
+
+    Saved positions are the latest commits of the group in the commit log (history and
+    this reader's own commits alike); partitions without one start at the earliest
+    offset. Rows are stored first and the group's new positions appended to the commit
+    log after each batch, so a later run, from the same checkpoint or from the advanced
+    positions, returns only rows not yet returned.
     """
-    root = root or work(spark, "resume")
-    log = load_log(spark, data_dir, [topic], root)
-    history = read_input(spark, data_dir, "group_offsets")
-    commits = CommitLog(f"{root}/commits")
-    saved = pos.saved_positions(pos.commits_for_group(history, group, [topic]))
+    checkpoint = checkpoint or f"{root}/checkpoints/{group}"
+    saved = pos.snapshot_positions(
+        spark, pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [topic])), f"{checkpoint}/start"
+    )
     out, write_rows = _collect_rows(root, "resume")
+    run = run_id_of(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_rows(batch, batch_id)
-        commits.append(pos.next_positions(group, batch), run_id=run_id_of(root), batch_id=batch_id)
+        commits.append(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
 
     stream = pos.from_positions(log.read_stream(spark, [topic]), saved)
-    run_batches(stream, handle, f"{root}/checkpoints/{group}")
-    return out.read(spark)
+    run_batches(stream, handle, checkpoint)
+    return out
+
+
+def topic_stream_resume(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC,
+                        root: str | None = None) -> DataFrame:
+    """Read a topic under a consumer group from its saved positions in the commit log."""
+    root = root or work(spark, "resume")
+    log = load_log(spark, data_dir, [topic], root)
+    commits = CommitLog(f"{root}/commits", base=f"{data_dir.rstrip('/')}/group_offsets.parquet")
+    return resume_reader(spark, log, commits, group, topic, root).read(spark)
 
 
 def topic_stream_direct(spark: SparkSession, data_dir: str, topics: list[str] | None = None,
@@ -363,7 +373,7 @@ def offset_commit(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP,
     topic_stream_resume(spark, data_dir, group, topic, root=root)
     history = read_input(spark, data_dir, "group_offsets")
     saved = pos.saved_positions(pos.commits_for_group(history, group, [topic]))
-    new = CommitLog(f"{root}/commits").read(spark)
+    new = CommitLog(f"{root}/commits").read(spark).where(F.col("group_id") == group)
     latest = new.groupBy("topic", "partition").agg(F.max("committed_offset").alias("_next"))
     both = saved.select("topic", "partition", F.col("committed_offset").alias("_old")).join(
         latest, ["topic", "partition"], "full"

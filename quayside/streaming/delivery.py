@@ -141,9 +141,10 @@ class IngestStream:
             max_offsets_per_trigger=self.max_offsets_per_trigger,
         )
         if self.start_positions is not None:
-            from quayside.operators.positions import from_positions
+            from quayside.operators.positions import from_positions, snapshot_positions
 
-            stream = from_positions(stream, self.start_positions)
+            start = snapshot_positions(spark, self.start_positions, f"{self.checkpoint}/start")
+            stream = from_positions(stream, start)
         if self.batch_clock:
             # Fixed per micro-batch in the offset log, so a replay sees the same time.
             stream = stream.withColumn("_clock", F.current_timestamp())

@@ -184,3 +184,50 @@ def test_batch_and_stream_give_the_same_records(spark, work):
     streamed = sorted(table.read(spark).collect())
     batch = sorted(to_records(msgs, split=False).select("create_date", "create_user", "raw_data").collect())
     assert streamed == batch
+
+
+def test_resume_reader_continues_where_the_group_stopped(spark, work):
+    from quayside.plans.jobs import resume_reader
+
+    first = _messages(spark, partitions=2)
+    log = _log(spark, work, first)
+    history = spark.createDataFrame(
+        [("g", "t", 0, 2, T0, None), ("g", "t", 0, 1, T0 - dt.timedelta(hours=1), None), ("other", "t", 1, 3, T0, None)],
+        "group_id string, topic string, partition int, committed_offset long, committed_at timestamp, metadata string",
+    )
+    history.write.parquet(f"{work}/history")
+    commits = CommitLog(f"{work}/commits", base=f"{work}/history")
+    out = resume_reader(spark, log, commits, "g", "t", f"{work}/r1")
+    got = sorted((r.partition, r.offset) for r in out.read(spark).collect())
+    want = sorted((r.partition, r.offset) for r in first.collect() if r.partition == 1 or r.offset >= 2)
+    assert got == want
+    # A fresh checkpoint starts at the positions the first run saved: nothing is left.
+    again = resume_reader(spark, log, commits, "g", "t", f"{work}/r2")
+    assert again.read(spark).count() == 0
+    second = _messages(spark, partitions=2, start_offset=50)
+    log.write_messages(second)
+    more = resume_reader(spark, log, commits, "g", "t", f"{work}/r3")
+    assert sorted((r.partition, r.offset) for r in more.read(spark).collect()) == sorted(
+        (r.partition, r.offset) for r in second.collect()
+    )
+
+
+def test_positions_are_fixed_for_the_whole_run(spark, work):
+    """A partition spread over several files, committed between batches, loses no rows;
+    every batch filters against the positions saved before the run."""
+    from quayside.operators.positions import commits_for_group, saved_positions
+
+    rows = [(None, bytearray(f"v{o}".encode()), "t", 0, o, T0, 0) for o in range(12)]
+    early = [r for r in rows if r[4] in (0, 1, 2, 10, 11)]
+    late = [r for r in rows if r[4] not in (0, 1, 2, 10, 11)]
+    log = TopicLog(f"{work}/log")
+    log.write_messages(spark.createDataFrame(early, TOPIC_MESSAGE))
+    log.write_messages(spark.createDataFrame(late, TOPIC_MESSAGE))
+    commits = CommitLog(f"{work}/commits")
+    commits.append(spark.createDataFrame([("g", "t", 0, 1)], "group_id string, topic string, partition int, committed_offset long"),
+                   run_id="seed", batch_id=0)
+    start = saved_positions(commits_for_group(commits.read(spark), "g", ["t"]))
+    job, table = _job(log, work, split=False, group="g", commits=commits, start_positions=start)
+    job.run(spark)
+    assert len(job.batches) == 2
+    assert sorted(r.raw_data for r in table.read(spark).collect()) == sorted(f"v{o}" for o in range(1, 12))
