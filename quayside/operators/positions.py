@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import checked_broadcast
+from quayside.sources import files
 
 _PART_KEY = ["group_id", "topic", "partition"]
 
@@ -54,7 +55,7 @@ def position_resets(commits: DataFrame, bucket: str = "1 hour") -> DataFrame:
     )
 
 
-def snapshot_positions(spark, positions: DataFrame, folder: str) -> DataFrame:
+def snapshot_positions(spark: SparkSession, positions: DataFrame, folder: str) -> DataFrame:
     """A fixed copy of start positions for a stream, kept in the job's folder.
 
     The static side of a stream-static join is evaluated again for every micro-batch; a
@@ -62,8 +63,6 @@ def snapshot_positions(spark, positions: DataFrame, folder: str) -> DataFrame:
     commits and skip rows. The copy is written once per checkpoint folder and read back
     on every restart, so all batches of a run filter against the same positions.
     """
-    from quayside.sources import files
-
     cols = positions.select("topic", "partition", "committed_offset")
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         cols.write.mode("overwrite").parquet(folder)

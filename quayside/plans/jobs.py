@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.text import create_date_text
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
 from quayside.plans.common import load_log, messages, record_table, work
 from quayside.plans.ingest import fanout_records, store_fanout
 from quayside.sources.commits import CommitLog
-from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, TOPIC_COLUMNS, TOPIC_MESSAGE
+from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, TOPIC_MESSAGE
 from quayside.sources.tables import KeyedTable, RecordTable, read_input
 from quayside.sources.topics import TopicLog, header_text
 from quayside.streaming.delivery import DEAD_LETTER, DROP, FAIL, BatchWriter, IngestStream, run_batches, run_id_of
@@ -30,7 +31,7 @@ SPLIT_GROUP = "topic"
 DEAD_LETTER_TOPIC = "topic_name"
 DEAD_LETTER_GROUP = "spark-streaming-consumer"
 
-MESSAGE_ROWS = T.StructType([f for f in TOPIC_MESSAGE.fields])
+MESSAGE_ROWS = TOPIC_MESSAGE
 
 
 def _quarantine(root: str) -> RecordTable:
@@ -349,8 +350,6 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LE
     root = work(spark, "dl-replay")
     letters = messages(spark, data_dir, [error_topic])
     parsed = parse_dead_letters(letters).where(F.col("source_topic") == F.lit(source))
-    from quayside.functions.text import create_date_text
-
     records = parsed.select(
         create_date_text("timestamp").alias("create_date"), F.lit("api").alias("create_user"), "raw_data"
     )

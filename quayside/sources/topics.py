@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.sources import files
 from quayside.sources.schemas import TOPIC_COLUMNS, TOPIC_MESSAGE
 
 _TOPIC_DIR = "_t"
@@ -106,8 +107,6 @@ class TopicLog:
                 .load()
             )
             return df.select([f.name for f in schema.fields])
-        from quayside.sources import files
-
         paths = [p for p in self._topic_paths(topics) if files.exists(spark, p)]
         if not paths:
             return spark.createDataFrame([], schema)
@@ -115,6 +114,15 @@ class TopicLog:
             [f.name for f in schema.fields]
         )
 
+    def read_all(self, spark: SparkSession, with_headers: bool = False) -> DataFrame:
+        """Every message of every topic in an offline log, as a batch."""
+        if self.format == "kafka":
+            raise ValueError("name the topics to read from Kafka")
+        schema = _schema(with_headers)
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path).select(
+            [f.name for f in schema.fields]
+        )
+
     def read_stream(
         self,
         spark: SparkSession,
@@ -150,8 +158,6 @@ class TopicLog:
         """Create empty topic folders so a stream can subscribe before the first message."""
         if self.format != "parquet":
             return
-        from quayside.sources import files
-
         for path in self._topic_paths(topics):
             if not files.exists(spark, path):
                 spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0")
