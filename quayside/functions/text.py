@@ -67,10 +67,30 @@ def create_date_text(ts: Column | str) -> Column:
     )
 
 
+# Characters with a meaning in java.util.regex; a single one is matched literally when
+# preceded by a backslash.
+_REGEX_META = ".$|()[]{}^?*+\\"
+
+
+def _quote_literal(delimiter: str) -> str:
+    """Regex matching delimiter literally. A single character keeps to the form that
+    String.split handles without compiling a pattern (the character itself, or a
+    backslash and a non-alphanumeric character); longer delimiters use \\Q...\\E the way
+    Pattern.quote does, so a delimiter containing the end-quote marker stays literal."""
+    if len(delimiter) == 1:
+        return "\\" + delimiter if delimiter in _REGEX_META else delimiter
+    return "\\Q" + delimiter.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def _quoted_pattern(delimiter: Column) -> Column:
-    """Regex that matches the delimiter literally, quoting it the way java.util.regex
-    Pattern.quote does (so a delimiter containing the end-quote marker stays literal)."""
-    return F.concat(F.lit("\\Q"), F.replace(delimiter, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    """_quote_literal as a column expression, for a delimiter that differs per row."""
+    long_form = F.concat(F.lit("\\Q"), F.replace(delimiter, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    single_meta = F.concat(F.lit("\\"), delimiter)
+    return (
+        F.when(F.length(delimiter) != 1, long_form)
+        .when(F.lit(_REGEX_META).contains(delimiter), single_meta)
+        .otherwise(delimiter)
+    )
 
 
 def split_literal(text: Column | str, delimiter: Column | str = ",") -> Column:
@@ -82,10 +102,7 @@ def split_literal(text: Column | str, delimiter: Column | str = ",") -> Column:
     """
     t = _col(text)
     if isinstance(delimiter, str):
-        if delimiter == ",":
-            return F.split(t, ",", -1)
-        quoted = "\\Q" + delimiter.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-        return F.split(t, quoted, -1)
+        return F.split(t, _quote_literal(delimiter), -1)
     return F.split(t, _quoted_pattern(delimiter), F.lit(-1))
 
 

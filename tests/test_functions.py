@@ -46,6 +46,11 @@ def test_comma_split_cases(spark):
         ("\\E", "a\\Eb", ["a", "b"]),
         ("::", "a::b:c", ["a", "b:c"]),
         ("*", "*", ["", ""]),
+        ("x", "axbx", ["a", "b", ""]),
+        ("$", "1$2", ["1", "2"]),
+        ("\\", "a\\b", ["a", "b"]),
+        ("é", "aébé", ["a", "b", ""]),
+        ("[", "a[b", ["a", "b"]),
     ],
 )
 def test_literal_split_any_delimiter(spark, delimiter, text, tokens):
