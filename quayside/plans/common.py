@@ -24,6 +24,18 @@ def load_log(spark: SparkSession, data_dir: str, topics: list[str], work: str) -
     return log
 
 
+def dump_log(data_dir: str) -> TopicLog:
+    """The data folder's message log dump as a read-only topic log. A stream over it
+    takes the whole dump in one micro-batch, with the topic filter pushed to the scan."""
+    return TopicLog(data_dir.rstrip("/"), dump="topic_messages.parquet")
+
+
+def topic_source(spark: SparkSession, data_dir: str, topics: list[str], work: str, per_partition: bool) -> TopicLog:
+    """Where a job reads its topics: the log dump itself, or, when micro-batches must
+    follow topic partitions (one partition file per trigger), a topic log loaded from it."""
+    return load_log(spark, data_dir, topics, work) if per_partition else dump_log(data_dir)
+
+
 def work(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 

@@ -18,7 +18,7 @@ from quayside.functions.text import create_date_text
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
-from quayside.plans.common import load_log, messages, record_table, work
+from quayside.plans.common import load_log, messages, record_table, topic_source, work
 from quayside.plans.ingest import fanout_records, store_fanout
 from quayside.sources.commits import CommitLog
 from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, TOPIC_MESSAGE
@@ -55,7 +55,7 @@ def split_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, grou
     the earliest offset, or, with resume_from_commits, at the group's saved positions in
     the data folder's commit log."""
     root = root or work(spark, "split-job")
-    log = load_log(spark, data_dir, [topic], root)
+    log = topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "table_1")
     commits = CommitLog(f"{root}/commits")
     start = None
@@ -91,7 +91,7 @@ def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = No
     """
     topics = topics or [SPLIT_TOPIC]
     root = root or work(spark, "direct-job")
-    log = load_log(spark, data_dir, topics, root)
+    log = topic_source(spark, data_dir, topics, root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "tabel_name")
     job = IngestStream(
         source=log, topics=topics, table=table, checkpoint=f"{root}/checkpoints/direct", split=False,
@@ -127,7 +127,7 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
     except that every record of a batch whose write fails is published to the error
     topic; if that publish fails the query stops and the batch is retried on restart."""
     root = root or work(spark, "dead-letter-job")
-    log = load_log(spark, data_dir, [topic], root)
+    log = topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     errors = TopicLog(f"{root}/errors")
     table = record_table(root, "my_keyspace", "table_name")
     job = IngestStream(
@@ -212,7 +212,7 @@ def topic_stream_resume(spark: SparkSession, data_dir: str, group: str = SPLIT_G
                         root: str | None = None) -> DataFrame:
     """Read a topic under a consumer group from its saved positions in the commit log."""
     root = root or work(spark, "resume")
-    log = load_log(spark, data_dir, [topic], root)
+    log = topic_source(spark, data_dir, [topic], root, per_partition=False)
     commits = CommitLog(f"{root}/commits", base=f"{data_dir.rstrip('/')}/group_offsets.parquet")
     return resume_reader(spark, log, commits, group, topic, root).read(spark)
 
@@ -222,7 +222,7 @@ def topic_stream_direct(spark: SparkSession, data_dir: str, topics: list[str] |
     """Read topics straight from the log from given starting offsets, saving no position."""
     topics = topics or [SPLIT_TOPIC]
     root = work(spark, "direct-read")
-    log = load_log(spark, data_dir, topics, root)
+    log = topic_source(spark, data_dir, topics, root, per_partition=False)
     out, write_rows = _collect_rows(root, "direct")
     starts = start_table(spark, start)
     stream = log.read_stream(spark, topics)
@@ -237,7 +237,7 @@ def micro_batch_trigger(spark: SparkSession, data_dir: str, interval_seconds: fl
     """Process the topic at a fixed interval until caught up, then stop; the union of all
     batches has every row exactly once per occurrence."""
     root = work(spark, "trigger")
-    log = load_log(spark, data_dir, [topic], root)
+    log = topic_source(spark, data_dir, [topic], root, per_partition=False)
     out, write_rows = _collect_rows(root, "trigger")
     stream = log.read_stream(spark, [topic])
     run_batches(stream, write_rows, f"{root}/checkpoints/trigger", interval_seconds=interval_seconds)

@@ -39,9 +39,13 @@ def as_message_value(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class TopicLog:
+    """A topic log. dump names one Parquet file in path that holds a copy of a whole log
+    (all topics, any row order); such a log is read-only and streams as one file."""
+
     path: str | None = None
     format: str = "parquet"
     options: dict = field(default_factory=dict)
+    dump: str | None = None
 
     # ---- writing -------------------------------------------------------------------
 
@@ -54,6 +58,8 @@ class TopicLog:
         """
         if self.format != "parquet":
             raise ValueError("offsets of a Kafka topic are assigned by the brokers; use publish()")
+        if self.dump:
+            raise ValueError("a log dump is read-only")
         _write_partition_files(messages.select(TOPIC_COLUMNS), self.path)
 
     def publish(self, messages: DataFrame, partitions: int = 1) -> None:
@@ -70,6 +76,8 @@ class TopicLog:
         if dict(messages.dtypes)["value"] == "string":
             value = as_message_value(value)
         key = F.col("key").cast("binary") if "key" in cols else F.lit(None).cast("binary")
+        if self.dump:
+            raise ValueError("a log dump is read-only")
         if self.format == "kafka":
             out = [F.col("topic"), key.alias("key"), value.alias("value")]
             if "headers" in cols:
@@ -107,6 +115,9 @@ class TopicLog:
                 .load()
             )
             return df.select([f.name for f in schema.fields])
+        if self.dump:
+            whole = spark.read.schema(schema).parquet(f"{self.path.rstrip('/')}/{self.dump}")
+            return whole.where(F.col("topic").isin(topics))
         paths = [p for p in self._topic_paths(topics) if files.exists(spark, p)]
         if not paths:
             return spark.createDataFrame([], schema)
@@ -119,6 +130,8 @@ class TopicLog:
         if self.format == "kafka":
             raise ValueError("name the topics to read from Kafka")
         schema = _schema(with_headers)
+        if self.dump:
+            return spark.read.schema(schema).parquet(f"{self.path.rstrip('/')}/{self.dump}")
         return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path).select(
             [f.name for f in schema.fields]
         )
@@ -143,6 +156,10 @@ class TopicLog:
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
             return reader.load().select(TOPIC_COLUMNS)
+        if self.dump:
+            # The topic filter reaches each micro-batch's file scan.
+            reader = spark.readStream.schema(TOPIC_MESSAGE).option("pathGlobFilter", self.dump)
+            return reader.parquet(self.path).where(F.col("topic").isin(topics)).select(TOPIC_COLUMNS)
         streams = []
         for path in self._topic_paths(topics):
             reader = spark.readStream.schema(TOPIC_MESSAGE)
@@ -156,7 +173,7 @@ class TopicLog:
 
     def ensure_topics(self, spark: SparkSession, topics: list[str]) -> None:
         """Create empty topic folders so a stream can subscribe before the first message."""
-        if self.format != "parquet":
+        if self.format != "parquet" or self.dump:
             return
         for path in self._topic_paths(topics):
             if not files.exists(spark, path):
