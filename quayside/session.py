@@ -41,3 +41,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Make the session render and parse times in UTC, as the record time text expects."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+# Settings for large clusters, to be passed to the session builder by the deployment.
+# Adaptive execution sizes shuffle partitions at run time and splits skewed ones; the
+# advisory size keeps each shuffle partition well inside an executor's memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
