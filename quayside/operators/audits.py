@@ -116,3 +116,70 @@ def routed_topic_volume(messages: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
     )
+
+
+def unrouted_topics(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Topics of the log that no route stores (exact case), with their volume.
+
+    Their messages are read by nobody's ingest job, so this is data silently not stored.
+    """
+    routed = checked_broadcast(routes.select("topic").distinct())
+    orphan = messages.join(routed, "topic", "left_anti")
+    per_message = orphan.groupBy(*_MESSAGE_ID).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+    )
+    return per_message.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("_rows").cast("long").alias("deliveries"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+    )
+
+
+def dead_letter_backlog(parsed: DataFrame) -> DataFrame:
+    """Per source topic of parsed dead letters: how many wait, their bytes of raw data and
+    the first and last time one arrived (source_topic null: letters without a colon)."""
+    return parsed.groupBy("source_topic").agg(
+        F.count(F.lit(1)).alias("dead_letters"),
+        F.sum(F.octet_length("raw_data")).cast("long").alias("raw_bytes"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+
+
+def route_lag(messages: DataFrame, routes: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per route with a consumer group: the topic's partitions in the log, how many the
+    group has a saved position for, and its lag, the distinct offsets at or after the
+    saved position summed over partitions (a partition without one counts whole, since
+    the group would read it from the earliest offset).
+
+    Routes and positions are small side tables, broadcast after a size check; the log is
+    read once and deduplicated on the message id.
+    """
+    grouped = routes.where(F.col("consumer_group").isNotNull()).select("route_name", "topic", "consumer_group")
+    offsets = messages.select(*_MESSAGE_ID).dropDuplicates()
+    positions = saved.select(
+        F.col("group_id").alias("consumer_group"), "topic", "partition", F.col("committed_offset").alias("_pos")
+    )
+    per_partition = (
+        offsets.join(checked_broadcast(grouped), "topic")
+        .join(checked_broadcast(positions), ["consumer_group", "topic", "partition"], "left")
+        .groupBy("route_name", "topic", "consumer_group", "partition")
+        .agg(
+            F.max(F.col("_pos").isNotNull()).alias("_has"),
+            F.count(F.when(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos")), 1)).alias("_lag"),
+        )
+    )
+    per_route = per_partition.groupBy("route_name", "topic", "consumer_group").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.count(F.when(F.col("_has"), 1)).alias("committed_partitions"),
+        F.sum("_lag").cast("long").alias("lag"),
+    )
+    return grouped.join(per_route, ["route_name", "topic", "consumer_group"], "left").select(
+        "route_name",
+        "topic",
+        "consumer_group",
+        F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
+        F.coalesce("committed_partitions", F.lit(0)).cast("long").alias("committed_partitions"),
+        F.coalesce("lag", F.lit(0)).cast("long").alias("lag"),
+    )

@@ -257,3 +257,50 @@ FROM j WHERE mode = 'direct' AND (value IS NULL OR t IS NOT NULL)
 TOPIC_PUBLISH_SQL = """
 SELECT 'topic_name' AS topic, CAST(NULL AS BLOB) AS key, raw_data AS value FROM stored_records
 """
+
+# ---- operations reports ----------------------------------------------------------------
+
+UNROUTED_TOPICS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS f, max("timestamp") AS l
+  FROM topic_messages WHERE topic NOT IN (SELECT topic FROM topic_routes)
+  GROUP BY ALL
+)
+SELECT topic, count(*) AS messages, sum(n) AS deliveries, min(f) AS first_time, max(l) AS last_time
+FROM m GROUP BY topic
+"""
+
+DEAD_LETTER_BACKLOG_SQL = """
+WITH d AS (
+  SELECT "timestamp", try(decode(value)) AS t
+  FROM topic_messages WHERE topic = 'error_topic_data' AND try(decode(value)) IS NOT NULL
+), p AS (
+  SELECT "timestamp",
+         CASE WHEN strpos(t, ':') > 0 THEN substr(t, 1, strpos(t, ':') - 1) END AS source_topic,
+         CASE WHEN strpos(t, ':') > 0 THEN substr(t, strpos(t, ':') + 1) ELSE t END AS raw_data
+  FROM d
+)
+SELECT source_topic, count(*) AS dead_letters, sum(octet_length(encode(raw_data))) AS raw_bytes,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM p GROUP BY source_topic
+"""
+
+ROUTE_LAG_SQL = f"""
+WITH s AS ({_SAVED}),
+r AS (SELECT route_name, topic, consumer_group FROM topic_routes WHERE consumer_group IS NOT NULL),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+pp AS (
+  SELECT r.route_name, r.topic, r.consumer_group, o."partition",
+         bool_or(s.committed_offset IS NOT NULL) AS has_pos,
+         count(*) FILTER (WHERE s.committed_offset IS NULL OR o."offset" >= s.committed_offset) AS lag
+  FROM r JOIN o ON o.topic = r.topic
+  LEFT JOIN s ON s.group_id = r.consumer_group AND s.topic = r.topic AND s."partition" = o."partition"
+  GROUP BY ALL
+)
+SELECT r.route_name, r.topic, r.consumer_group,
+       coalesce(count(pp."partition"), 0) AS partitions,
+       coalesce(count(*) FILTER (WHERE pp.has_pos), 0) AS committed_partitions,
+       coalesce(sum(pp.lag), 0) AS lag
+FROM r LEFT JOIN pp ON pp.route_name = r.route_name
+GROUP BY r.route_name, r.topic, r.consumer_group
+"""

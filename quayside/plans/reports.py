@@ -176,3 +176,22 @@ def batch_preview_report(spark: SparkSession, data_dir: str, n: int = 20, topic:
     storable = messages(spark, data_dir, [topic]).where(utf8_status("value") != "invalid_utf8")
     first = storable.orderBy("timestamp", "partition", "offset").limit(n)
     return to_records(first, split=False).select(RECORD_COLUMNS)
+
+
+# ---- operations reports --------------------------------------------------------------
+
+
+def unrouted_topics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics in the log that no route stores, with their message volume and time range."""
+    return audits.unrouted_topics(messages(spark, data_dir), read_input(spark, data_dir, "topic_routes"))
+
+
+def dead_letter_backlog_report(spark: SparkSession, data_dir: str, error_topic: str = DEFAULT_ERROR_TOPIC) -> DataFrame:
+    """Dead letters waiting on the error topic per source topic, to plan replays."""
+    return audits.dead_letter_backlog(parse_dead_letters(messages(spark, data_dir, [error_topic])))
+
+
+def route_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog of each route's consumer group on the route's topic."""
+    saved = positions.saved_positions(read_input(spark, data_dir, "group_offsets"))
+    return audits.route_lag(messages(spark, data_dir), read_input(spark, data_dir, "topic_routes"), saved)
