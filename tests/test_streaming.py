@@ -231,3 +231,21 @@ def test_positions_are_fixed_for_the_whole_run(spark, work):
     job.run(spark)
     assert len(job.batches) == 2
     assert sorted(r.raw_data for r in table.read(spark).collect()) == sorted(f"v{o}" for o in range(1, 12))
+
+
+def test_batch_clock_stamps_one_time_per_batch(spark, work):
+    msgs = _messages(spark)
+    job, table = _job(_log(spark, work, msgs), work, batch_clock=True)
+    job.run(spark)
+    dates = {r.create_date for r in table.read(spark).collect()}
+    assert len(dates) == len(job.batches)
+    assert all(d >= "2026" for d in dates)
+
+
+def test_preview_logs_the_first_records(spark, work, caplog):
+    msgs = _messages(spark, partitions=1)
+    job, _ = _job(_log(spark, work, msgs), work, preview_rows=2)
+    with caplog.at_level("INFO", logger="quayside.streaming"):
+        job.run(spark)
+    previews = [r.getMessage() for r in caplog.records if "preview" in r.getMessage()]
+    assert previews and all(len(p.splitlines()) == 3 for p in previews)
