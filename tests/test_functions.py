@@ -148,10 +148,12 @@ def test_check_body_cases(body, data, reason):
     assert values == [data]
 
 
-def test_check_bodies_in_spark_matches_python(spark):
+def test_check_requests_in_spark_matches_python(spark):
     from quayside.operators.requests import extract_fields
 
-    df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(FIXED_CASES)], "request_id long, body string")
+    df = spark.createDataFrame(
+        [(i, None, b) for i, (b, _, _) in enumerate(FIXED_CASES)], "request_id long, received_at timestamp, body string"
+    )
     got = {r.request_id: (r.data, r.reason) for r in extract_fields(df, ("data",)).collect()}
     assert got == {i: (d, r) for i, (_, d, r) in enumerate(FIXED_CASES)}
 
