@@ -67,9 +67,10 @@ class TopicLog:
         key, timestamp (producer time, default now) and headers.
 
         The write is synchronous: it returns only after every message is acknowledged
-        (Kafka sink) or committed (file log). Offline, messages go to partition
-        task-id mod partitions and get offsets unique within the publish, increasing
-        within a task; a Kafka cluster assigns both itself.
+        (Kafka sink) or committed (file log). Offline, a message's partition is a hash of
+        its topic and value, and offsets are assigned after the rows are gathered per
+        partition, unique within the publish and increasing within a file; a Kafka
+        cluster assigns both itself.
         """
         cols = set(messages.columns)
         value = F.col("value")
@@ -89,13 +90,12 @@ class TopicLog:
             key.alias("key"),
             value.alias("value"),
             F.col("topic"),
-            F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            F.pmod(F.xxhash64(F.col("topic"), value), F.lit(partitions)).cast("int").alias("partition"),
             ts.alias("timestamp"),
             F.lit(0).alias("timestampType"),
             (F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS)).alias("headers"),
         )
-        _write_partition_files(out, self.path)
+        _write_partition_files(out, self.path, assign_offsets=True)
 
     # ---- reading -------------------------------------------------------------------
 
@@ -180,22 +180,25 @@ class TopicLog:
                 spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0")
 
 
-def _write_partition_files(messages: DataFrame, path: str) -> None:
+def _write_partition_files(messages: DataFrame, path: str, assign_offsets: bool = False) -> None:
     """Append messages to the log folder, one folder per topic partition.
 
     The rebalance hint gathers each topic partition's rows into few tasks before the
     write, so an unordered input does not leave a small file per task and partition;
     adaptive execution splits a partition that holds a large share of the rows over
-    several tasks instead of one.
+    several tasks instead of one. Offsets, when assigned here, are numbered after that
+    shuffle, so the shuffle's input stays deterministic and a lost task reruns cleanly.
     """
-    (
+    gathered = (
         messages.withColumn(_TOPIC_DIR, F.hex(F.encode("topic", "UTF-8")))
         .withColumn(_PARTITION_DIR, F.col("partition"))
         .hint("rebalance", _TOPIC_DIR, _PARTITION_DIR)
-        .write.mode("append")
-        .partitionBy(_TOPIC_DIR, _PARTITION_DIR)
-        .parquet(path)
     )
+    if assign_offsets:
+        gathered = gathered.withColumn("offset", F.monotonically_increasing_id())
+    gathered.select(*TOPIC_COLUMNS, *[c for c in gathered.columns if c not in TOPIC_COLUMNS]).write.mode(
+        "append"
+    ).partitionBy(_TOPIC_DIR, _PARTITION_DIR).parquet(path)
 
 
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
