@@ -7,11 +7,14 @@ failure policies can tell which message they came from.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import (
     DEFAULT_USER,
+    STATUS_INVALID_UTF8,
     STATUS_OK,
     create_date_text,
     decode_utf8,
@@ -68,6 +71,47 @@ def conform_schema(df: DataFrame, lineage: bool = False) -> DataFrame:
     return df.select(cols)
 
 
+@dataclass(frozen=True)
+class RecordPlan:
+    """The expressions that turn messages into records with lineage: a filter and two
+    projections. Built once and applied to any number of DataFrames; a micro-batch
+    handler applies it to every batch without rebuilding the expressions."""
+
+    keep: Column
+    tokens: list[Column]
+    records: list[Column]
+
+    def apply(self, messages: DataFrame) -> DataFrame:
+        return messages.where(self.keep).select(*self.tokens).select(*self.records)
+
+
+def record_plan(
+    split: bool = True,
+    delimiter: str | Column = ",",
+    clock: Column | str | None = None,
+    user: str = DEFAULT_USER,
+) -> RecordPlan:
+    """The steps of message_values, split_tokens, stamp_ingest_time, tag_user and
+    conform_schema, fused into one filter and two projections (see to_records)."""
+    status = utf8_status("value")
+    text = decode_utf8("value")
+    when = F.col(clock) if isinstance(clock, str) else (clock if clock is not None else F.col("timestamp"))
+    lineage = [F.col("topic"), F.col("partition"), F.col("offset"), when.alias("_clock")]
+    if split:
+        keep = status == STATUS_OK
+        tokens = [*lineage, F.posexplode(split_literal(text, delimiter)).alias("pos", "raw_data")]
+    else:
+        keep = status != STATUS_INVALID_UTF8
+        tokens = [*lineage, F.lit(0).alias("pos"), text.alias("raw_data")]
+    records = [
+        create_date_text("_clock").alias("create_date"),
+        F.lit(user).cast("string").alias("create_user"),
+        F.col("raw_data").cast("string").alias("raw_data"),
+        *[F.col(c) for c in LINEAGE_COLUMNS],
+    ]
+    return RecordPlan(keep, tokens, records)
+
+
 def to_records(
     messages: DataFrame,
     split: bool = True,
@@ -81,12 +125,4 @@ def to_records(
     each text gives one record per token. split=False: one record per message with the
     whole text; a null value gives a null raw_data, undecodable bytes are left out.
     """
-    decoded = message_values(messages)
-    if split:
-        accepted = decoded.where(F.col("status") == STATUS_OK)
-        tokens = split_tokens(accepted, "text", delimiter).withColumn("raw_data", F.col("token"))
-    else:
-        accepted = decoded.where(F.col("status") != "invalid_utf8")
-        tokens = accepted.withColumn("pos", F.lit(0)).withColumn("raw_data", F.col("text"))
-    stamped = tag_user(stamp_ingest_time(tokens, clock), user)
-    return conform_schema(stamped, lineage=True)
+    return record_plan(split, delimiter, clock, user).apply(messages)

@@ -31,10 +31,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.text import STATUS_OK, dead_letter_text, utf8_status
+from quayside.functions.text import STATUS_OK, dead_letter_text, decode_utf8, split_literal, utf8_status
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC
-from quayside.operators.positions import from_positions, snapshot_positions
-from quayside.operators.records import rejected_messages, to_records
+from quayside.operators.positions import from_positions, next_positions, snapshot_positions
+from quayside.operators.records import RecordPlan, record_plan, rejected_messages
 from quayside.sources.commits import CommitLog
 from quayside.sources.tables import RecordTable
 from quayside.sources.topics import TopicLog
@@ -121,6 +121,8 @@ class IngestStream:
     start_positions: DataFrame | None = None
     preview_rows: int = 0
     batches: deque = field(default_factory=lambda: deque(maxlen=10_000))
+    _plans: dict = field(default_factory=dict, init=False, repr=False)
+    _summary_cols: list | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.on_error not in POLICIES:
@@ -149,59 +151,70 @@ class IngestStream:
             stream = stream.withColumn("_clock", F.current_timestamp())
         return stream
 
-    def _clock(self, batch: DataFrame) -> Column | None:
-        return F.col("_clock") if "_clock" in batch.columns else None
+    def _plan(self, batch: DataFrame) -> RecordPlan:
+        """The record expressions, built on first use and reused for every batch."""
+        clocked = "_clock" in batch.columns
+        if self._plans.get(clocked) is None:
+            clock = F.col("_clock") if clocked else None
+            self._plans[clocked] = record_plan(split=self.split, delimiter=self.delimiter, clock=clock, user=self.user)
+        return self._plans[clocked]
 
     def records(self, batch: DataFrame) -> DataFrame:
-        return to_records(batch, split=self.split, delimiter=self.delimiter, clock=self._clock(batch), user=self.user)
-
-    def _summary(self, batch: DataFrame) -> list:
-        """Per topic partition of the batch: next offset and rejected message count.
-
-        One small aggregate over the cached batch (a row per partition it touches); it
-        drives the position commit and skips the quarantine write when nothing is
-        rejected.
+        return self._plan(batch).apply(batch)
+
+    def _summary_columns(self) -> list[Column]:
+        if self._summary_cols is None:
+            status = utf8_status("value")
+            if self.split:
+                rejected = status != STATUS_OK
+                produced = F.when(~rejected, F.size(split_literal(decode_utf8("value"), self.delimiter)))
+            else:
+                rejected = status == "invalid_utf8"
+                produced = F.when(~rejected, F.lit(1))
+            self._summary_cols = [
+                F.count(F.when(rejected, 1)).alias("rejected"),
+                F.sum(produced).alias("records"),
+            ]
+        return self._summary_cols
+
+    def _summary(self, batch: DataFrame) -> DataFrame:
+        """Per topic partition of the batch: rejected message count and record count.
+
+        One small aggregate over the cached batch (a row per partition it touches). It
+        decodes and splits every message, so a fault in the transform stops the query
+        here, before the guarded write could take it for a sink failure; its rows, read
+        to the driver, also skip the quarantine write when nothing is rejected.
         """
-        status = utf8_status("value")
-        rejected = (status != STATUS_OK) if self.split else (status == "invalid_utf8")
-        return (
-            batch.groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("next_offset"), F.count(F.when(rejected, 1)).alias("rejected"))
-            .collect()
-        )
+        return batch.groupBy("topic", "partition").agg(*self._summary_columns())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            summary = self._summary(batch)
-            records = self.records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+            summary = self._summary(batch).collect()
+            self.batches.append((batch_id, sum(r.records or 0 for r in summary)))
+            # Records are rebuilt from the cached batch by each action that needs them;
+            # that is cheaper than caching the token rows, which outnumber the messages.
+            records = self.records(batch)
+            if self.preview_rows:
+                log.info("batch %s preview:\n%s", batch_id, preview_text(records, self.preview_rows))
+            if self.quarantine is not None and any(r.rejected for r in summary):
+                self.quarantine.append(
+                    rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
+                )
             try:
-                # Build the records before the guarded write, so a fault in the transform
-                # stops the query instead of being taken for a sink failure.
-                n = records.count()
-                self.batches.append((batch_id, n))
-                if self.preview_rows:
-                    log.info("batch %s preview:\n%s", batch_id, preview_text(records, self.preview_rows))
-                if self.quarantine is not None and any(r.rejected for r in summary):
-                    self.quarantine.append(
-                        rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
-                    )
-                try:
-                    (self.write or self._append)(records, batch_id)
-                except Exception as exc:
-                    if self.on_error == FAIL:
-                        raise
-                    log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
-                    if self.on_error == DEAD_LETTER:
-                        self._dead_letters(records)
-                if self.commits is not None and self.group is not None and summary:
-                    positions = batch.sparkSession.createDataFrame(
-                        [(self.group, r.topic, r.partition, r.next_offset) for r in summary],
-                        "group_id string, topic string, partition int, committed_offset long",
-                    )
-                    self.commits.append(positions, run_id=self.run_id, batch_id=batch_id, metadata=f"batch {batch_id}")
-            finally:
-                records.unpersist()
+                (self.write or self._append)(records, batch_id)
+            except Exception as exc:
+                if self.on_error == FAIL:
+                    raise
+                log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
+                if self.on_error == DEAD_LETTER:
+                    self._dead_letters(records)
+            if self.commits is not None and self.group is not None and summary:
+                # Computed on the executors from the cached batch: a row per partition.
+                self.commits.append(
+                    next_positions(self.group, batch), run_id=self.run_id, batch_id=batch_id,
+                    metadata=f"batch {batch_id}",
+                )
         finally:
             batch.unpersist()
 
