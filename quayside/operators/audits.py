@@ -183,3 +183,47 @@ def route_lag(messages: DataFrame, routes: DataFrame, saved: DataFrame) -> DataF
         F.coalesce("committed_partitions", F.lit(0)).cast("long").alias("committed_partitions"),
         F.coalesce("lag", F.lit(0)).cast("long").alias("lag"),
     )
+
+
+def message_quarantine_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per (topic, reason): rows and distinct messages of routed topics that the routes'
+    ingest jobs quarantine, with the first and last message time.
+
+    Undecodable values are quarantined by every route; null values only when some route
+    of the topic splits (direct routes store them as null). The routes are reduced to one
+    row per topic and broadcast after a size check; copies of a message are collapsed by
+    a partial aggregate on the message id before the per-topic count.
+    """
+    per_topic = routes.groupBy("topic").agg(F.max(F.col("mode") == "split").alias("_splits"))
+    status = utf8_status("value")
+    reason = (
+        F.when(status == "invalid_utf8", F.lit("invalid_utf8"))
+        .when((status == "null") & F.col("_splits"), F.lit("null_value"))
+    )
+    flagged = (
+        messages.select(*_MESSAGE_ID, "timestamp", "value")
+        .join(checked_broadcast(per_topic), "topic")
+        .select(*_MESSAGE_ID, "timestamp", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+    per_message = flagged.groupBy(*_MESSAGE_ID, "reason").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+    )
+    return per_message.groupBy("topic", "reason").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_items"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+    )
+
+
+def request_quarantine_counts(rejected: DataFrame, topic) -> DataFrame:
+    """Per reason: rejected requests (each request id is one item) and their first and
+    last arrival; topic is the topic they were meant for (a Column or a name)."""
+    t = F.lit(topic) if isinstance(topic, str) or topic is None else topic
+    return rejected.groupBy(t.cast("string").alias("topic"), "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_items"),
+        F.min("received_at").alias("first_time"),
+        F.max("received_at").alias("last_time"),
+    )

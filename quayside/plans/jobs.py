@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +19,12 @@ from quayside.functions.text import create_date_text
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
-from quayside.plans.common import load_log, messages, record_table, topic_source, work
+from quayside.operators.joins import checked_broadcast
+from quayside.plans.common import dump_log, load_log, messages, record_table, topic_source, work
 from quayside.plans.ingest import fanout_records, store_fanout
 from quayside.sources.commits import CommitLog
-from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, TOPIC_MESSAGE
-from quayside.sources.tables import KeyedTable, RecordTable, read_input
+from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, ROUTED_RECORD, TOPIC_MESSAGE
+from quayside.sources.tables import KeyedTable, RecordTable, read_input, write_partitioned
 from quayside.sources.topics import TopicLog, header_text
 from quayside.streaming.delivery import DEAD_LETTER, DROP, FAIL, BatchWriter, IngestStream, run_batches, run_id_of
 
@@ -30,6 +32,7 @@ SPLIT_TOPIC = "my_topic"
 SPLIT_GROUP = "topic"
 DEAD_LETTER_TOPIC = "topic_name"
 DEAD_LETTER_GROUP = "spark-streaming-consumer"
+DEAD_LETTER_REPROCESS_GROUP = "dead-letter-reprocess"
 
 MESSAGE_ROWS = TOPIC_MESSAGE
 
@@ -361,6 +364,66 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LE
     return table.read(spark)
 
 
+def reprocess_dead_letters(spark: SparkSession, source: TopicLog, routes: DataFrame, commits: CommitLog, root: str,
+                           error_topic: str = DEFAULT_ERROR_TOPIC, group: str = DEAD_LETTER_REPROCESS_GROUP,
+                           interval_seconds: float | None = None) -> str:
+    """Stream the error topic under a consumer group and re-store every dead letter into
+    the tables of its source topic's routes; returns the tables' root folder.
+
+    Dead letters hold what the failed batch would have stored (a token, or a whole
+    message), so each is stored as it is, clocked by its own timestamp, into the table
+    of every route of its source topic that sends failed batches to this error topic
+    (on_error 'dead_letter'); other letters, and letters without a ':', stay on the
+    error topic. The routes are a settings table, broadcast after one size check made
+    before the stream starts. After each batch is written, the group's positions
+    on the error topic are appended to the commit log, so a restart from the saved
+    positions re-stores nothing twice; a replayed batch replaces its own earlier write.
+    """
+    dead_lettering = (F.col("on_error") == DEAD_LETTER) & (F.col("error_topic") == F.lit(error_topic))
+    targets = checked_broadcast(
+        routes.where(dead_lettering).select(F.col("topic").alias("source_topic"), "keyspace", "table_name").distinct()
+    )
+    checkpoint = f"{root}/checkpoints/{group}"
+    run = run_id_of(checkpoint)
+    saved = pos.snapshot_positions(
+        spark, pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [error_topic])), f"{checkpoint}/start"
+    )
+    tables = f"{root}/tables"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            letters = parse_dead_letters(batch).where(F.col("source_topic").isNotNull())
+            records = letters.join(targets, "source_topic").select(
+                "keyspace",
+                "table_name",
+                create_date_text("timestamp").alias("create_date"),
+                F.lit("api").alias("create_user"),
+                "raw_data",
+            )
+            write_partitioned(records, tables, run, batch_id)
+            commits.append(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = pos.from_positions(source.read_stream(spark, [error_topic]), saved)
+    run_batches(stream, handle, checkpoint, interval_seconds)
+    return tables
+
+
+def dead_letter_reprocess_stream(spark: SparkSession, data_dir: str, error_topic: str = DEFAULT_ERROR_TOPIC,
+                                 group: str = DEAD_LETTER_REPROCESS_GROUP) -> DataFrame:
+    """Stream the error topic from the group's saved positions and re-store each dead
+    letter into its source topic's routed tables; returns what was stored."""
+    root = work(spark, "dl-reprocess")
+    commits = CommitLog(f"{root}/commits", base=f"{data_dir.rstrip('/')}/group_offsets.parquet")
+    routes = read_input(spark, data_dir, "topic_routes")
+    tables = reprocess_dead_letters(spark, dump_log(data_dir), routes, commits, root, error_topic, group)
+    return spark.read.schema(ROUTED_RECORD).parquet(tables).select(
+        "keyspace", "table_name", "create_date", "create_user", "raw_data"
+    )
+
+
 def offset_commit(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC) -> DataFrame:
     """Positions the group saves after reading everything from its saved positions.
 

@@ -304,3 +304,37 @@ SELECT r.route_name, r.topic, r.consumer_group,
 FROM r LEFT JOIN pp ON pp.route_name = r.route_name
 GROUP BY r.route_name, r.topic, r.consumer_group
 """
+
+DEAD_LETTER_REPROCESS_STREAM_SQL = f"""
+WITH s AS (SELECT * FROM ({_SAVED}) WHERE group_id = 'dead-letter-reprocess' AND topic = 'error_topic_data'),
+d AS (
+  SELECT m."timestamp", try(decode(m.value)) AS t
+  FROM topic_messages m LEFT JOIN s ON m.topic = s.topic AND m."partition" = s."partition"
+  WHERE m.topic = 'error_topic_data' AND try(decode(m.value)) IS NOT NULL
+    AND (s.committed_offset IS NULL OR m."offset" >= s.committed_offset)
+),
+p AS (
+  SELECT "timestamp", substr(t, 1, strpos(t, ':') - 1) AS source_topic, substr(t, strpos(t, ':') + 1) AS raw_data
+  FROM d WHERE strpos(t, ':') > 0
+),
+g AS (
+  SELECT DISTINCT topic, keyspace, table_name FROM topic_routes
+  WHERE on_error = 'dead_letter' AND error_topic = 'error_topic_data'
+)
+SELECT g.keyspace, g.table_name, {_CREATE_DATE} AS create_date, 'api' AS create_user, p.raw_data
+FROM p JOIN g ON g.topic = p.source_topic
+"""
+
+MESSAGE_QUARANTINE_COUNTS_SQL = """
+WITH r AS (SELECT topic, bool_or(mode = 'split') AS splits FROM topic_routes GROUP BY topic),
+f AS (
+  SELECT m.topic, m."partition", m."offset", m."timestamp",
+         CASE WHEN m.value IS NOT NULL AND try(decode(m.value)) IS NULL THEN 'invalid_utf8'
+              WHEN m.value IS NULL AND r.splits THEN 'null_value' END AS reason
+  FROM topic_messages m JOIN r ON m.topic = r.topic
+)
+SELECT topic, reason, count(*) AS "rows",
+       count(DISTINCT ("partition", "offset")) AS distinct_items,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM f WHERE reason IS NOT NULL GROUP BY topic, reason
+"""

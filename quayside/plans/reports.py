@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_status
 from quayside.operators import audits, positions
+from quayside.operators import requests as req
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, format_dead_letters, parse_dead_letters
 from quayside.operators.records import (
     conform_schema,
@@ -195,3 +196,24 @@ def route_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog of each route's consumer group on the route's topic."""
     saved = positions.saved_positions(read_input(spark, data_dir, "group_offsets"))
     return audits.route_lag(messages(spark, data_dir), read_input(spark, data_dir, "topic_routes"), saved)
+
+
+def quarantine_summary_report(spark: SparkSession, data_dir: str, fixed_topic: str = "topic_name") -> DataFrame:
+    """What the ingest path quarantines instead of storing, per source log, topic and reason.
+
+    fixed_requests: rejected fixed-endpoint requests, under the one topic they were meant
+    for. routed_requests: rejected routed requests; a rejected request names no topic
+    that could be published to, so topic is null. topic_messages: messages of routed
+    topics rejected by their routes (see audits.message_quarantine_counts).
+    """
+    fixed = req.rejects(req.extract_fields(read_input(spark, data_dir, "fixed_requests"), req.FIXED_FIELDS))
+    routed = req.rejects(req.extract_routed(read_input(spark, data_dir, "routed_requests")))
+    routes = read_input(spark, data_dir, "topic_routes")
+    parts = [
+        ("fixed_requests", audits.request_quarantine_counts(fixed, fixed_topic)),
+        ("routed_requests", audits.request_quarantine_counts(routed, None)),
+        ("topic_messages", audits.message_quarantine_counts(messages(spark, data_dir), routes)),
+    ]
+    cols = ["topic", "reason", "rows", "distinct_items", "first_time", "last_time"]
+    out = [df.select(F.lit(name).alias("source"), *cols) for name, df in parts]
+    return out[0].unionByName(out[1]).unionByName(out[2])
