@@ -153,32 +153,40 @@ def route_lag(messages: DataFrame, routes: DataFrame, saved: DataFrame) -> DataF
     saved position summed over partitions (a partition without one counts whole, since
     the group would read it from the earliest offset).
 
-    Routes and positions are small side tables, broadcast after a size check; the log is
-    read once and deduplicated on the message id.
+    Routes and positions are small side tables, broadcast after a size check. The
+    partitions come from a partial aggregate per topic partition; only rows the group
+    has not read are deduplicated on the message id, so the backlog, not the log, is
+    what crosses the shuffle.
     """
     grouped = routes.where(F.col("consumer_group").isNotNull()).select("route_name", "topic", "consumer_group")
-    offsets = messages.select(*_MESSAGE_ID).dropDuplicates()
     positions = saved.select(
         F.col("group_id").alias("consumer_group"), "topic", "partition", F.col("committed_offset").alias("_pos")
     )
-    per_partition = (
-        offsets.join(checked_broadcast(grouped), "topic")
-        .join(checked_broadcast(positions), ["consumer_group", "topic", "partition"], "left")
-        .groupBy("route_name", "topic", "consumer_group", "partition")
+    route_key = ["route_name", "topic", "consumer_group"]
+    small_routes = checked_broadcast(grouped)
+    small_positions = checked_broadcast(positions)
+    ids = messages.select(*_MESSAGE_ID)
+    partitions = (
+        ids.select("topic", "partition").dropDuplicates()
+        .join(small_routes, "topic")
+        .join(small_positions, ["consumer_group", "topic", "partition"], "left")
+        .groupBy(*route_key)
         .agg(
-            F.max(F.col("_pos").isNotNull()).alias("_has"),
-            F.count(F.when(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos")), 1)).alias("_lag"),
+            F.count(F.lit(1)).alias("partitions"),
+            F.count(F.col("_pos")).alias("committed_partitions"),
         )
     )
-    per_route = per_partition.groupBy("route_name", "topic", "consumer_group").agg(
-        F.count(F.lit(1)).alias("partitions"),
-        F.count(F.when(F.col("_has"), 1)).alias("committed_partitions"),
-        F.sum("_lag").cast("long").alias("lag"),
-    )
-    return grouped.join(per_route, ["route_name", "topic", "consumer_group"], "left").select(
-        "route_name",
-        "topic",
-        "consumer_group",
+    lag = (
+        ids.join(small_routes, "topic")
+        .join(small_positions, ["consumer_group", "topic", "partition"], "left")
+        .where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos")))
+        .select(*route_key, "partition", "offset")
+        .dropDuplicates()
+        .groupBy(*route_key)
+        .agg(F.count(F.lit(1)).alias("lag"))
+    )
+    return grouped.join(partitions, route_key, "left").join(lag, route_key, "left").select(
+        *route_key,
         F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
         F.coalesce("committed_partitions", F.lit(0)).cast("long").alias("committed_partitions"),
         F.coalesce("lag", F.lit(0)).cast("long").alias("lag"),

@@ -87,22 +87,26 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     end_offset (one past the largest offset in the log, null if none) and lag, the
     number of distinct offsets in the log at or after the saved position.
 
-    The positions (one row per group and partition) are broadcast after a size check, so
-    the log is read once, deduplicated on the message id, and counted per group and
-    partition with partial aggregation.
+    Only unread rows are deduplicated: each message is joined to the positions of its
+    partition (one row per group and partition, broadcast after a size check) and kept
+    when it lies at or after one, so the shuffle on the message id carries the backlog,
+    not the log. The end offsets are a partial aggregate per topic partition.
     """
     saved = saved_positions(commits).select(*_PART_KEY, "committed_offset")
-    offsets = messages.select("topic", "partition", "offset").dropDuplicates()
-    per_group = (
-        offsets.join(checked_broadcast(saved), ["topic", "partition"])
+    ids = messages.select("topic", "partition", "offset")
+    ends = ids.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    unread = (
+        ids.join(checked_broadcast(saved), ["topic", "partition"])
+        .where(F.col("offset") >= F.col("committed_offset"))
+        .select(*_PART_KEY, "offset")
+        .dropDuplicates()
         .groupBy(*_PART_KEY)
-        .agg(
-            (F.max("offset") + 1).alias("end_offset"),
-            F.count(F.when(F.col("offset") >= F.col("committed_offset"), 1)).alias("lag"),
-        )
+        .agg(F.count(F.lit(1)).alias("lag"))
     )
-    return saved.join(per_group, _PART_KEY, "left").select(
-        *_PART_KEY, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")
+    return (
+        saved.join(ends, ["topic", "partition"], "left")
+        .join(unread, _PART_KEY, "left")
+        .select(*_PART_KEY, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
     )
 
 
