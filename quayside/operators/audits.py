@@ -55,6 +55,25 @@ def topic_partition_volume(messages: DataFrame) -> DataFrame:
     )
 
 
+def hourly_topic_volume(messages: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Per topic and tumbling window of message time (UTC, aligned to the epoch):
+    distinct messages, deliveries, and value bytes over distinct messages.
+
+    As in topic_partition_volume, values are reduced to their byte length before the
+    first aggregate, which collapses copies of a message map-side; the windowed count
+    then runs over one slim row per message.
+    """
+    slim = messages.select(*_MESSAGE_ID, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
+    per_message = slim.groupBy(*_MESSAGE_ID).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_bytes").alias("_bytes"), F.min("timestamp").alias("_time")
+    )
+    return per_message.groupBy("topic", F.window("_time", width).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("_rows").cast("long").alias("deliveries"),
+        F.sum("_bytes").cast("long").alias("value_bytes"),
+    )
+
+
 def stored_daily_counts(records: DataFrame) -> DataFrame:
     """Rows and empty rows per (ingest_day, create_user); ingest_day is the first ten
     characters of create_date, null when it is null or shorter."""

@@ -338,3 +338,14 @@ SELECT topic, reason, count(*) AS "rows",
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM f WHERE reason IS NOT NULL GROUP BY topic, reason
 """
+
+HOURLY_TOPIC_VOLUME_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", count(*) AS n, max(coalesce(octet_length(value), 0)) AS b,
+         min("timestamp") AS t
+  FROM topic_messages GROUP BY ALL
+)
+SELECT topic, date_trunc('hour', t) AS window_start, count(*) AS messages, sum(n) AS deliveries,
+       sum(b) AS value_bytes
+FROM m GROUP BY ALL
+"""

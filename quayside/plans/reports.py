@@ -101,6 +101,11 @@ def topic_partition_volume_report(spark: SparkSession, data_dir: str) -> DataFra
     return audits.topic_partition_volume(messages(spark, data_dir))
 
 
+def hourly_topic_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, deliveries and bytes per topic and UTC hour of message time."""
+    return audits.hourly_topic_volume(messages(spark, data_dir))
+
+
 def replay_time_window_report(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC,
                               start: datetime = datetime(2026, 3, 4, tzinfo=timezone.utc),
                               end: datetime = datetime(2026, 3, 5, tzinfo=timezone.utc)) -> DataFrame:

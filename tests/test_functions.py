@@ -162,3 +162,22 @@ def test_routed_checks_input_data_first_then_topic():
     assert check_body('{"topic":5,"input_data":5}', ("input_data", "topic"))[1:] == ("not_string", "input_data")
     assert check_body('{"topic":5,"input_data":"x"}', ("input_data", "topic"))[1:] == ("not_string", "topic")
     assert check_body('{"input_data":"x"}', ("input_data", "topic"))[1:] == ("missing_field", "topic")
+
+
+def test_hourly_windows_are_utc_hours_in_any_session_zone(spark):
+    import datetime as dt
+
+    from quayside.operators.audits import hourly_topic_volume
+
+    at = dt.datetime(2026, 3, 2, 10, 59, 59, tzinfo=dt.timezone.utc)
+    rows = [("t", 0, 1, at, b"a"), ("t", 0, 1, at, b"a"), ("t", 0, 2, at + dt.timedelta(seconds=2), None)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = sorted((r.window_start.timestamp(), r.messages, r.deliveries, r.value_bytes)
+                     for r in hourly_topic_volume(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    ten = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc).timestamp()
+    assert got == [(ten, 1, 2, 1), (ten + 3600, 1, 1, 0)]
