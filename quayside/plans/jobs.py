@@ -8,6 +8,7 @@ micro-batches, a run takes everything available in one trigger.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -15,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import create_date_text
+from quayside.functions.text import create_date_text, dead_letter_text
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
 from quayside.operators.joins import checked_broadcast
 from quayside.plans.common import dump_log, load_log, messages, record_table, topic_source, work
-from quayside.plans.ingest import fanout_records, store_fanout
+from quayside.plans.ingest import ROUTE_SETTINGS, route_records
 from quayside.sources.commits import CommitLog
 from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, ROUTED_RECORD, TOPIC_MESSAGE
 from quayside.sources.tables import KeyedTable, RecordTable, read_input, write_partitioned
 from quayside.sources.topics import TopicLog, header_text
 from quayside.streaming.delivery import DEAD_LETTER, DROP, FAIL, BatchWriter, IngestStream, run_batches, run_id_of
 
+log = logging.getLogger("quayside.jobs")
+
 SPLIT_TOPIC = "my_topic"
 SPLIT_GROUP = "topic"
 DEAD_LETTER_TOPIC = "topic_name"
@@ -335,12 +338,82 @@ def route_streams(spark: SparkSession, routes: DataFrame, source: TopicLog, root
     return streams
 
 
+FANOUT_ROUTE_COLUMNS = ("route_name", "topic", "keyspace", "table_name", "mode", "delimiter", "consumer_group",
+                        "on_error", "error_topic", "batch_seconds")
+
+
+def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame, root: str, commits: CommitLog,
+                        error_log: TopicLog, interval_seconds: float | None = None,
+                        write: BatchWriter | None = None) -> str:
+    """Store every routed topic into each of its routes' tables from one stream over
+    the log; returns the tables' root folder.
+
+    Each micro-batch is joined to the routes (a settings table, broadcast after one size
+    check made before the stream starts), turned into records in each route's mode, and
+    written to all target tables in one partitioned write. After the batch is handled,
+    every route with a consumer group saves the group's positions on its topic. When the
+    write fails, the routes' error policies decide: if any route of the batch fails on
+    error, the query stops and the batch is retried on restart; otherwise the records of
+    'dead_letter' routes are published to their error topics and the rest are dropped.
+    interval_seconds=None runs once over everything available; a continuous run would
+    pass the smallest batch interval of the routes.
+    """
+    settings = routes.select(*FANOUT_ROUTE_COLUMNS)
+    # The routes are tens of rows that do not grow with the data; only the topic names
+    # are read to the driver, to subscribe to them.
+    topics = sorted(r.topic for r in settings.select("topic").distinct().collect())
+    side = checked_broadcast(settings.select(*ROUTE_SETTINGS, "on_error", "error_topic"))
+    groups = checked_broadcast(
+        settings.where(F.col("consumer_group").isNotNull()).select("topic", "consumer_group").distinct()
+    )
+    checkpoint = f"{root}/checkpoints/fanout"
+    run = run_id_of(checkpoint)
+    tables = f"{root}/tables"
+    extra = ("topic", "on_error", "error_topic")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = route_records(batch, side, extra)
+            stored = records.drop(*extra)
+            try:
+                if write is None:
+                    write_partitioned(stored, tables, run, batch_id)
+                else:
+                    write(stored, batch_id)
+            except Exception as exc:
+                policies = {r.on_error for r in records.select("on_error").distinct().collect()}
+                if policies - {DROP, DEAD_LETTER}:
+                    raise
+                log.error("fan-out batch %s failed to write: %s", batch_id, exc)
+                if DEAD_LETTER in policies:
+                    letters = records.where(F.col("on_error") == DEAD_LETTER).select(
+                        F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)).alias("topic"),
+                        dead_letter_text(F.col("topic"), "raw_data").alias("value"),
+                    )
+                    error_log.publish(letters)
+            read = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+            positions = read.join(groups, "topic").select(
+                F.col("consumer_group").alias("group_id"), "topic", "partition", "committed_offset"
+            )
+            commits.append(positions, run_id=run, batch_id=batch_id, metadata=f"fan-out batch {batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_batches(source.read_stream(spark, topics), handle, checkpoint, interval_seconds)
+    return tables
+
+
 def topic_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every routed topic into each of its target tables, in the route's mode, from
-    one pass over the log."""
+    one stream over the log, saving each route's consumer-group positions."""
     root = work(spark, "fanout")
     routes = read_input(spark, data_dir, "topic_routes")
-    return store_fanout(spark, fanout_records(messages(spark, data_dir), routes), root)
+    tables = route_fanout_stream(spark, dump_log(data_dir), routes, root, CommitLog(f"{root}/commits"),
+                                 TopicLog(f"{root}/errors"))
+    return spark.read.schema(ROUTED_RECORD).parquet(tables).select(
+        "keyspace", "table_name", "create_date", "create_user", "raw_data"
+    )
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LETTER_TOPIC,

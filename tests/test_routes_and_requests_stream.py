@@ -1,9 +1,12 @@
-"""Per-route streams agree with the one-pass fan-out; request streams agree with batches."""
+"""Per-route streams agree with the one-pass fan-out; the fan-out stream applies each
+route's error policy and saves its group's positions; request streams agree with batches."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import ingest, jobs
-from quayside.plans.common import load_log, messages
+from quayside.plans.common import dump_log, load_log, messages
+from quayside.sources.commits import CommitLog
 from quayside.sources.tables import read_input
 from quayside.sources.topics import TopicLog
 
@@ -33,3 +36,37 @@ def test_request_stream_publishes_what_the_batch_job_publishes(spark, small_dir,
     assert streamed == batch
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     assert quarantined + len(streamed) == read_input(spark, small_dir, "fixed_requests").count()
+
+
+def _failing(records, batch_id):
+    raise RuntimeError("table store unavailable")
+
+
+def _fanout(spark, small_dir, work, names, write=None):
+    routes = read_input(spark, small_dir, "topic_routes").where(F.col("route_name").isin(names))
+    commits = CommitLog(f"{work}/commits")
+    errors = TopicLog(f"{work}/errors")
+    jobs.route_fanout_stream(spark, dump_log(small_dir), routes, work, commits, errors, write=write)
+    return routes, commits, errors
+
+
+def test_fanout_stream_dead_letters_and_drops_by_route_policy(spark, small_dir, work):
+    names = ["route_audit_log", "route_orders_uc", "split_main"]
+    routes, commits, errors = _fanout(spark, small_dir, work, names, write=_failing)
+    policy = {r.route_name: r.on_error for r in routes.collect()}
+    assert set(policy.values()) == {"drop", "dead_letter"}
+    dead = routes.where(F.col("on_error") == "dead_letter")
+    want = ingest.fanout_records(messages(spark, small_dir), dead, extra=("topic",)).select(
+        F.concat("topic", F.lit(":"), F.coalesce("raw_data", F.lit(""))).alias("value")
+    )
+    got = errors.read(spark, ["error_topic_data"]).select(F.decode("value", "UTF-8").alias("value"))
+    assert sorted(r.value for r in got.collect()) == sorted(r.value for r in want.collect())
+    # Every route with a consumer group saved its positions after the batch.
+    saved = commits.read(spark).select("group_id", "topic").distinct().collect()
+    grouped = routes.where(F.col("consumer_group").isNotNull()).select("consumer_group", "topic").collect()
+    assert sorted(tuple(r) for r in saved) == sorted(tuple(r) for r in grouped)
+
+
+def test_fanout_stream_stops_when_a_route_fails_on_error(spark, small_dir, work):
+    with pytest.raises(Exception, match="table store unavailable"):
+        _fanout(spark, small_dir, work, ["route_payments", "split_main"], write=_failing)
