@@ -294,8 +294,11 @@ KEYED_RECORD = T.StructType(
 
 
 def keyed_table(root: str) -> KeyedTable:
+    """my_keyspace.table_1_keyed: split records under their lineage key, stored in
+    folders per topic, partition and block of a million offsets."""
     return KeyedTable("my_keyspace", "table_1_keyed", key=("topic", "partition", "offset", "pos"),
-                      schema=KEYED_RECORD, root=f"{root}/tables")
+                      schema=KEYED_RECORD, root=f"{root}/tables", clustering=("topic", "partition"),
+                      block=("offset", 1_000_000))
 
 
 def keyed_table_upsert(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC) -> DataFrame:

@@ -23,3 +23,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (a staging copy); never a path from the data."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

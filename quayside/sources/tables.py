@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from quayside.operators.joins import checked_broadcast
 from quayside.sources import files
 from quayside.sources.schemas import RECORD, TABLE_SCHEMAS
 
@@ -121,8 +122,13 @@ class KeyedTable:
     """A record table with a primary key, written by upsert.
 
     In Cassandra the key is the table's primary key and a write is an upsert. Offline,
-    each upsert writes a new version folder v<n> holding the merged table; readers read
-    the newest version.
+    the table is a Parquet folder partitioned by the clustering columns (each value
+    hex-encoded in the folder name, so any text is a safe folder) and by a block of the
+    block column (value div block size, e.g. offsets in blocks of a million). An upsert
+    rewrites only the folders its rows fall into: the stored rows of those folders whose
+    key is not upserted, plus the upserted rows, are staged and then swapped in with a
+    dynamic partition overwrite. A micro-batch of new messages touches the newest block
+    of each partition it reads, so its cost follows the batch, not the table.
     """
 
     keyspace: str
@@ -132,6 +138,8 @@ class KeyedTable:
     root: str | None = None
     format: str = "parquet"
     options: dict = field(default_factory=dict)
+    clustering: tuple[str, ...] = ()
+    block: tuple[str, int] | None = None
 
     @property
     def path(self) -> str:
@@ -139,9 +147,27 @@ class KeyedTable:
             raise ValueError("a file-based keyed table needs a root folder")
         return f"{self.root.rstrip('/')}/{self.keyspace}/{self.table}"
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        names = files.child_names(spark, self.path)
-        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+    @property
+    def _folders(self) -> list[str]:
+        return [f"_k{i}" for i in range(len(self.clustering))] + (["_block"] if self.block else [])
+
+    def _with_folders(self, df: DataFrame) -> DataFrame:
+        # A letter before the hex keeps partition type inference from reading it as a number.
+        cols = {
+            f"_k{i}": F.concat(F.lit("h"), F.hex(F.encode(F.col(c).cast("string"), "UTF-8")))
+            for i, c in enumerate(self.clustering)
+        }
+        if self.block:
+            column, size = self.block
+            cols["_block"] = F.floor(F.col(column) / F.lit(size)).cast("long")
+        return df.withColumns(cols) if cols else df
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        if not files.exists(spark, self.path):
+            return None
+        folder_types = [T.StructField(f, T.LongType() if f == "_block" else T.StringType()) for f in self._folders]
+        stored_schema = T.StructType([*self.schema.fields, *folder_types])
+        return spark.read.schema(stored_schema).option("basePath", self.path).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format != "parquet":
@@ -151,10 +177,10 @@ class KeyedTable:
                 .schema(self.schema)
                 .load()
             )
-        versions = self._versions(spark)
-        if not versions:
+        stored = self._stored(spark)
+        if stored is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/v{versions[-1]}")
+        return stored.select([f.name for f in self.schema.fields])
 
     def upsert(self, spark: SparkSession, df: DataFrame) -> None:
         """Store df's rows, replacing stored rows with an equal key.
@@ -174,12 +200,26 @@ class KeyedTable:
                 .save()
             )
             return
-        versions = self._versions(spark)
-        if versions:
-            current = spark.read.schema(self.schema).parquet(f"{self.path}/v{versions[-1]}")
-            kept = current.join(incoming.select(*self.key), list(self.key), "left_anti")
-            merged = kept.select(cols).unionByName(incoming.select(cols))
-        else:
-            merged = incoming
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.parquet(f"{self.path}/v{nxt}")
+        folders = self._folders
+        placed = self._with_folders(incoming)
+        stored = self._stored(spark)
+        if stored is None:
+            placed.write.partitionBy(*folders).parquet(self.path)
+            return
+        # Folders the upsert touches: at most one row per clustering value and block.
+        touched = checked_broadcast(placed.select(*folders).distinct())
+        current = stored.join(touched, folders, "left_semi")
+        kept = current.join(placed.select(*self.key), list(self.key), "left_anti")
+        merged = kept.select(*cols, *folders).unionByName(placed.select(*cols, *folders))
+        # Staged first: a job may not overwrite the folders it reads. Names starting
+        # with '_' are skipped by readers of the table.
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        merged.write.partitionBy(*folders).parquet(staging)
+        staged = spark.read.schema(merged.schema).option("basePath", staging).parquet(staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*folders)
+            .parquet(self.path)
+        )
+        files.delete(spark, staging)
