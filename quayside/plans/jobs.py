@@ -20,7 +20,7 @@ from quayside.functions.text import create_date_text, dead_letter_text
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
-from quayside.operators.joins import checked_broadcast
+from quayside.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from quayside.plans.common import dump_log, load_log, messages, record_table, topic_source, work
 from quayside.plans.ingest import ROUTE_SETTINGS, route_records
 from quayside.sources.commits import CommitLog
@@ -363,10 +363,16 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     """
     settings = routes.select(*FANOUT_ROUTE_COLUMNS)
     # The routes are tens of rows that do not grow with the data; only the topic names
-    # are read to the driver, to subscribe to them.
+    # are read to the driver, to subscribe to them. One size check covers both sides
+    # derived from the routes, since neither has more rows than the routes.
     topics = sorted(r.topic for r in settings.select("topic").distinct().collect())
-    side = checked_broadcast(settings.select(*ROUTE_SETTINGS, "on_error", "error_topic"))
-    groups = checked_broadcast(
+    small = settings.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
+    def side_table(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    side = side_table(settings.select(*ROUTE_SETTINGS, "on_error", "error_topic"))
+    groups = side_table(
         settings.where(F.col("consumer_group").isNotNull()).select("topic", "consumer_group").distinct()
     )
     checkpoint = f"{root}/checkpoints/fanout"
