@@ -15,12 +15,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from quayside.operators.joins import checked_broadcast
 from quayside.sources import files
 from quayside.sources.schemas import RECORD, TABLE_SCHEMAS
 
@@ -125,9 +125,9 @@ class KeyedTable:
     the table is a Parquet folder partitioned by the clustering columns (each value
     hex-encoded in the folder name, so any text is a safe folder) and by a block of the
     block column (value div block size, e.g. offsets in blocks of a million). An upsert
-    rewrites only the folders its rows fall into: the stored rows of those folders whose
-    key is not upserted, plus the upserted rows, are staged and then swapped in with a
-    dynamic partition overwrite. A micro-batch of new messages touches the newest block
+    rewrites only the folders its rows fall into: it reads just those folders, and their
+    stored rows whose key is not upserted, plus the upserted rows, are staged and then
+    swapped in with a dynamic partition overwrite. A micro-batch of new messages touches the newest block
     of each partition it reads, so its cost follows the batch, not the table.
     """
 
@@ -182,6 +182,23 @@ class KeyedTable:
             return spark.createDataFrame([], self.schema)
         return stored.select([f.name for f in self.schema.fields])
 
+    def touched_folders(self, placed: DataFrame) -> list[str]:
+        """The folders rows with folder columns fall into. One row per clustering value
+        and block is read to the driver: a batch touches at most a few blocks of each
+        partition it reads."""
+        folders = self._folders
+        rows = placed.select(*folders).distinct().collect()
+        return [f"{self.path}/" + "/".join(f"{c}={r[c]}" for c in folders) for r in rows]
+
+    def _read_folders(self, spark: SparkSession, paths: list[str]) -> DataFrame | None:
+        """The stored rows of the given folders only, with their folder columns."""
+        existing = [p for p in paths if files.exists(spark, p)]
+        if not existing:
+            return None
+        folder_types = [T.StructField(f, T.LongType() if f == "_block" else T.StringType()) for f in self._folders]
+        stored_schema = T.StructType([*self.schema.fields, *folder_types])
+        return spark.read.schema(stored_schema).option("basePath", self.path).parquet(*existing)
+
     def upsert(self, spark: SparkSession, df: DataFrame) -> None:
         """Store df's rows, replacing stored rows with an equal key.
 
@@ -201,20 +218,24 @@ class KeyedTable:
             )
             return
         folders = self._folders
-        placed = self._with_folders(incoming)
-        stored = self._stored(spark)
-        if stored is None:
-            placed.write.partitionBy(*folders).parquet(self.path)
+        if not files.exists(spark, self.path):
+            self._with_folders(incoming).write.partitionBy(*folders).parquet(self.path)
             return
-        # Folders the upsert touches: at most one row per clustering value and block.
-        touched = checked_broadcast(placed.select(*folders).distinct())
-        current = stored.join(touched, folders, "left_semi")
-        kept = current.join(placed.select(*self.key), list(self.key), "left_anti")
-        merged = kept.select(*cols, *folders).unionByName(placed.select(*cols, *folders))
-        # Staged first: a job may not overwrite the folders it reads. Names starting
-        # with '_' are skipped by readers of the table.
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        merged.write.partitionBy(*folders).parquet(staging)
+        # Used three times (folders touched, keys replaced, rows written): built once.
+        placed = self._with_folders(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = self._read_folders(spark, self.touched_folders(placed))
+            if current is None:
+                kept = placed.limit(0)
+            else:
+                kept = current.join(placed.select(*self.key), list(self.key), "left_anti")
+            merged = kept.select(*cols, *folders).unionByName(placed.select(*cols, *folders))
+            # Staged first: a job may not overwrite the folders it reads. Names starting
+            # with '_' are skipped by readers of the table.
+            staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+            merged.write.partitionBy(*folders).parquet(staging)
+        finally:
+            placed.unpersist()
         staged = spark.read.schema(merged.schema).option("basePath", staging).parquet(staging)
         (
             staged.write.mode("overwrite")

@@ -2,7 +2,6 @@
 
 import os
 
-from quayside.operators.joins import checked_broadcast
 from quayside.plans import jobs
 from quayside.sources.tables import KeyedTable
 
@@ -51,11 +50,10 @@ def test_upsert_rewrites_only_touched_folders(spark, work):
 
 
 def test_upsert_reads_only_touched_folders(spark, work):
-
     table = _table(work)
     rows = [("a", p, o, 0, "d", "api", "v") for p in range(3) for o in (1, 12)]
     table.upsert(spark, spark.createDataFrame(rows, SCHEMA))
     incoming = table._with_folders(spark.createDataFrame([("a", 1, 13, 0, "d", "api", "w")], SCHEMA))
-    touched = checked_broadcast(incoming.select(*table._folders).distinct())
-    plan = table._stored(spark).join(touched, table._folders, "left_semi")._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruning" in plan
+    (folder,) = table.touched_folders(incoming)
+    assert folder.endswith("/_k0=h61/_k1=h31/_block=1")
+    assert os.path.isdir(folder)
