@@ -219,7 +219,7 @@ class KeyedTable:
             return
         folders = self._folders
         if not files.exists(spark, self.path):
-            self._with_folders(incoming).write.partitionBy(*folders).parquet(self.path)
+            self._with_folders(incoming).hint("rebalance", *folders).write.partitionBy(*folders).parquet(self.path)
             return
         # Used three times (folders touched, keys replaced, rows written): built once.
         placed = self._with_folders(incoming).persist(StorageLevel.MEMORY_AND_DISK)
@@ -233,7 +233,9 @@ class KeyedTable:
             # Staged first: a job may not overwrite the folders it reads. Names starting
             # with '_' are skipped by readers of the table.
             staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-            merged.write.partitionBy(*folders).parquet(staging)
+            # Rows are gathered per folder first, so each folder gets few files however
+            # the key shuffle spread them; a large folder is split over several tasks.
+            merged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(staging)
         finally:
             placed.unpersist()
         staged = spark.read.schema(merged.schema).option("basePath", staging).parquet(staging)
