@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quayside.plans import ingest, jobs
 from quayside.plans.common import dump_log, load_log, messages
 from quayside.sources.commits import CommitLog
+from quayside.sources.schemas import ROUTED_RECORD
 from quayside.sources.tables import read_input
 from quayside.sources.topics import TopicLog
 
@@ -70,3 +71,14 @@ def test_fanout_stream_dead_letters_and_drops_by_route_policy(spark, small_dir,
 def test_fanout_stream_stops_when_a_route_fails_on_error(spark, small_dir, work):
     with pytest.raises(Exception, match="table store unavailable"):
         _fanout(spark, small_dir, work, ["route_payments", "split_main"], write=_failing)
+
+
+def test_fanout_stream_restart_stores_nothing_twice(spark, small_dir, work):
+    names = ["route_audit_log", "split_main", "direct_main"]
+    _fanout(spark, small_dir, work, names)
+    first = spark.read.schema(ROUTED_RECORD).parquet(f"{work}/tables").count()
+    assert first > 0
+    # Same checkpoint, nothing new in the log: no batch runs and no commit is added.
+    _, commits, _ = _fanout(spark, small_dir, work, names)
+    assert spark.read.schema(ROUTED_RECORD).parquet(f"{work}/tables").count() == first
+    assert commits.read(spark).select("committed_at").distinct().count() == 1
