@@ -82,3 +82,29 @@ def test_fanout_stream_restart_stores_nothing_twice(spark, small_dir, work):
     _, commits, _ = _fanout(spark, small_dir, work, names)
     assert spark.read.schema(ROUTED_RECORD).parquet(f"{work}/tables").count() == first
     assert commits.read(spark).select("committed_at").distinct().count() == 1
+
+
+class _FlakyLog:
+    """A topic log whose first publish fails after the quarantine is written."""
+
+    def __init__(self, log):
+        self.log = log
+        self.failed = False
+
+    def publish(self, messages, partitions=1):
+        if not self.failed:
+            self.failed = True
+            raise RuntimeError("broker unavailable")
+        self.log.publish(messages, partitions)
+
+
+def test_request_stream_replay_does_not_double_the_quarantine(spark, small_dir, work):
+    log = TopicLog(f"{work}/log")
+    flaky = _FlakyLog(log)
+    requests = ingest.request_stream(spark, small_dir, "fixed_requests")
+    with pytest.raises(Exception, match="broker unavailable"):
+        ingest.publish_request_stream(spark, requests, flaky, work)
+    ingest.publish_request_stream(spark, ingest.request_stream(spark, small_dir, "fixed_requests"), flaky, work)
+    quarantined = spark.read.parquet(f"{work}/quarantine").count()
+    published = ingest.published(spark, log, ["topic_name"]).count()
+    assert quarantined + published == read_input(spark, small_dir, "fixed_requests").count()
