@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import create_date_text, dead_letter_text
+from quayside.operators import audits
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
@@ -506,6 +507,25 @@ def dead_letter_reprocess_stream(spark: SparkSession, data_dir: str, error_topic
     )
 
 
+def hourly_topic_volume_stream(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
+    """Stream the whole log and append each topic's hourly volume once its hour is closed
+    by the watermark (message times run up to lateness behind arrival); returns what
+    the stream appended. Windows still open when the input ends are kept in the
+    checkpoint's state, to be emitted by a later run."""
+    root = work(spark, "hourly-volume")
+    out = f"{root}/hourly_volume"
+    stream = audits.hourly_volume_stream(dump_log(data_dir).read_stream(spark, None), lateness)
+    query = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{root}/checkpoints/hourly-volume")
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
 def offset_commit(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC) -> DataFrame:
     """Positions the group saves after reading everything from its saved positions.
 

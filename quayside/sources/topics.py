@@ -139,12 +139,13 @@ class TopicLog:
     def read_stream(
         self,
         spark: SparkSession,
-        topics: list[str],
+        topics: list[str] | None,
         max_files_per_trigger: int | None = None,
         max_offsets_per_trigger: int | None = None,
         starting_offsets: str | None = None,
     ) -> DataFrame:
-        """The topics as a streaming DataFrame with the declared message schema.
+        """The topics as a streaming DataFrame with the declared message schema (topics
+        None: every topic of a log dump).
 
         starting_offsets is Kafka's option text ('earliest', 'latest' or its JSON); the
         file log always starts at its first file and positions are applied as a filter
@@ -157,9 +158,12 @@ class TopicLog:
                 reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
             return reader.load().select(TOPIC_COLUMNS)
         if self.dump:
-            # The topic filter reaches each micro-batch's file scan.
+            # The topic filter reaches each micro-batch's file scan; no topics: all of them.
             reader = spark.readStream.schema(TOPIC_MESSAGE).option("pathGlobFilter", self.dump)
-            return reader.parquet(self.path).where(F.col("topic").isin(topics)).select(TOPIC_COLUMNS)
+            stream = reader.parquet(self.path)
+            if topics is not None:
+                stream = stream.where(F.col("topic").isin(topics))
+            return stream.select(TOPIC_COLUMNS)
         streams = []
         for path in self._topic_paths(topics):
             reader = spark.readStream.schema(TOPIC_MESSAGE)
