@@ -1,9 +1,11 @@
 """Streaming ingest jobs and the stream readers they are built from.
 
-Offline, each job first loads the topics it reads from the data folder's message log
-into a topic log folder (the stand-in for the brokers), then runs a real Structured
-Streaming query over it and returns what it stored. Unless a caller asks for smaller
-micro-batches, a run takes everything available in one trigger.
+Offline, a job streams the data folder's message log dump directly (the topic filter
+reaches each micro-batch's scan); when micro-batches must follow topic partitions, it
+first loads its topics into a topic log folder with one file per partition (the
+stand-in for the brokers). Either way it runs a real Structured Streaming query and
+returns what it stored. Unless a caller asks for smaller micro-batches, a run takes
+everything available in one trigger.
 """
 
 from __future__ import annotations
