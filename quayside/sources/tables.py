@@ -218,6 +218,8 @@ class KeyedTable:
             )
             return
         folders = self._folders
+        if not folders:
+            raise ValueError("a file-based keyed table needs clustering columns or a block column")
         if not files.exists(spark, self.path):
             self._with_folders(incoming).hint("rebalance", *folders).write.partitionBy(*folders).parquet(self.path)
             return
