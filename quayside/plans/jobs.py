@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import create_date_text, dead_letter_text
+from quayside.functions.text import create_date_text, dead_letter_text, utf8_status
 from quayside.operators import audits
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
@@ -350,7 +350,7 @@ FANOUT_ROUTE_COLUMNS = ("route_name", "topic", "keyspace", "table_name", "mode",
 
 def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame, root: str, commits: CommitLog,
                         error_log: TopicLog, interval_seconds: float | None = None,
-                        write: BatchWriter | None = None) -> str:
+                        write: BatchWriter | None = None, quarantine: RecordTable | None = None) -> str:
     """Store every routed topic into each of its routes' tables from one stream over
     the log; returns the tables' root folder.
 
@@ -362,7 +362,9 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     error, the query stops and the batch is retried on restart; otherwise the records of
     'dead_letter' routes are published to their error topics and the rest are dropped.
     interval_seconds=None runs once over everything available; a continuous run would
-    pass the smallest batch interval of the routes.
+    pass the smallest batch interval of the routes. With a quarantine table, the
+    messages the routes reject (undecodable values, and null values of topics with a
+    'split' route) are written there for each batch, once per message row.
     """
     settings = routes.select(*FANOUT_ROUTE_COLUMNS)
     # The routes are tens of rows that do not grow with the data; only the topic names
@@ -378,6 +380,7 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     groups = side_table(
         settings.where(F.col("consumer_group").isNotNull()).select("topic", "consumer_group").distinct()
     )
+    topic_modes = side_table(settings.groupBy("topic").agg(F.max(F.col("mode") == "split").alias("_splits")))
     checkpoint = f"{root}/checkpoints/fanout"
     run = run_id_of(checkpoint)
     tables = f"{root}/tables"
@@ -386,6 +389,16 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if quarantine is not None:
+                status = utf8_status("value")
+                reason = (
+                    F.when(status == "invalid_utf8", F.lit("invalid_utf8"))
+                    .when((status == "null") & F.col("_splits"), F.lit("null_value"))
+                )
+                rejected = batch.join(topic_modes, "topic").withColumn("reason", reason).where(
+                    F.col("reason").isNotNull()
+                )
+                quarantine.append(rejected, run_id=run, batch_id=batch_id)
             records = route_records(batch, side, extra)
             stored = records.drop(*extra)
             try:
@@ -422,7 +435,7 @@ def topic_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work(spark, "fanout")
     routes = read_input(spark, data_dir, "topic_routes")
     tables = route_fanout_stream(spark, dump_log(data_dir), routes, root, CommitLog(f"{root}/commits"),
-                                 TopicLog(f"{root}/errors"))
+                                 TopicLog(f"{root}/errors"), quarantine=_quarantine(f"{root}/rejects"))
     return spark.read.schema(ROUTED_RECORD).parquet(tables).select(
         "keyspace", "table_name", "create_date", "create_user", "raw_data"
     )

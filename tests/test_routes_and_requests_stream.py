@@ -4,11 +4,12 @@ route's error policy and saves its group's positions; request streams agree with
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.audits import message_quarantine_counts
 from quayside.plans import ingest, jobs
 from quayside.plans.common import dump_log, load_log, messages
 from quayside.sources.commits import CommitLog
-from quayside.sources.schemas import ROUTED_RECORD
-from quayside.sources.tables import read_input
+from quayside.sources.schemas import MESSAGE_REJECT, ROUTED_RECORD
+from quayside.sources.tables import RecordTable, read_input
 from quayside.sources.topics import TopicLog
 
 
@@ -108,3 +109,15 @@ def test_request_stream_replay_does_not_double_the_quarantine(spark, small_dir,
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     published = ingest.published(spark, log, ["topic_name"]).count()
     assert quarantined + published == read_input(spark, small_dir, "fixed_requests").count()
+
+
+def test_fanout_stream_quarantines_what_its_routes_reject(spark, small_dir, work):
+    routes = read_input(spark, small_dir, "topic_routes")
+    held = RecordTable("quarantine", "messages", root=f"{work}/rejects", schema=MESSAGE_REJECT)
+    jobs.route_fanout_stream(spark, dump_log(small_dir), routes, work, CommitLog(f"{work}/commits"),
+                             TopicLog(f"{work}/errors"), quarantine=held)
+    got = {}
+    for r in held.read(spark).collect():
+        got[(r.topic, r.reason)] = got.get((r.topic, r.reason), 0) + 1
+    want = {(r.topic, r.reason): r.rows for r in message_quarantine_counts(messages(spark, small_dir), routes).collect()}
+    assert got == want and got
