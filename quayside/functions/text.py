@@ -19,8 +19,6 @@ DEFAULT_USER = "api"
 
 # Record time text: date and time with six fraction digits; the fraction is left out
 # when it is zero, as Python's str(datetime) prints it.
-_WITH_FRACTION = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_WITHOUT_FRACTION = "yyyy-MM-dd HH:mm:ss"
 
 # A legal topic name: 1 to 249 characters, each an ASCII letter, digit, '.', '_' or '-'.
 _TOPIC_NAME_PATTERN = r"\A[A-Za-z0-9._-]{1,249}\z"
@@ -62,8 +60,8 @@ def create_date_text(ts: Column | str) -> Column:
     wall = utc_wall_clock(t)
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(F.pmod(F.unix_micros(t), F.lit(1_000_000)) == 0, F.date_format(wall, _WITHOUT_FRACTION))
-        .otherwise(F.date_format(wall, _WITH_FRACTION))
+        .when(F.pmod(F.unix_micros(t), F.lit(1_000_000)) == 0, wall.cast("string"))
+        .otherwise(F.rpad(wall.cast("string"), 26, "0"))
     )
 
 

@@ -74,23 +74,20 @@ def hourly_topic_volume(messages: DataFrame, width: str = "1 hour") -> DataFrame
     )
 
 
-def hourly_volume_stream(messages: DataFrame, lateness: str = "6 hours", width: str = "1 hour") -> DataFrame:
-    """hourly_topic_volume for a stream of messages: distinct messages and value bytes
-    per topic and window of message time, each window emitted once, when the watermark
-    (the latest message time seen, less lateness) passes its end.
-
-    Message times run behind arrival by up to lateness. A row older than the watermark
-    a batch starts with (Spark judges lateness by the previous batch's watermark) is
-    dropped, so a window is never emitted twice. Copies of a message (same id and time)
-    are dropped within the watermark, so the state held is the ids of the last lateness
-    of message time, not the log.
+def message_sizes(messages: DataFrame) -> DataFrame:
+    """The id, time and value length of each delivered message, without its payload."""
+    return messages.select(*_MESSAGE_ID, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("value_bytes"))
+
+
+def hourly_volume_of_sizes(sizes: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Distinct messages and value bytes per topic and window of message time.
+
+    Copies of a message count once, whichever batches delivered them.
     """
-    slim = messages.select(*_MESSAGE_ID, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
-    unique = slim.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(_MESSAGE_ID)
-    per_window = unique.groupBy("topic", F.window("timestamp", width).alias("_window")).agg(
+    unique = sizes.groupBy(*_MESSAGE_ID).agg(F.min("timestamp").alias("_time"), F.max("value_bytes").alias("_bytes"))
+    return unique.groupBy("topic", F.window("_time", width).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_bytes").cast("long").alias("value_bytes")
     )
-    return per_window.select("topic", F.col("_window.start").alias("window_start"), "messages", "value_bytes")
 
 
 def stored_daily_counts(records: DataFrame) -> DataFrame:

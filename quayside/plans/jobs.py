@@ -182,11 +182,11 @@ def dead_letter_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- readers and delivery --------------------------------------------------------------
 
 
-def _collect_rows(root: str, name: str) -> tuple[RecordTable, Callable[[DataFrame, int], None]]:
+def _collect_rows(root: str, name: str, checkpoint: str) -> tuple[RecordTable, Callable[[DataFrame, int], None]]:
     out = _message_table(root, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out.append(batch, run_id=run_id_of(root + name), batch_id=batch_id)
+        out.append(batch, run_id=run_id_of(checkpoint), batch_id=batch_id)
 
     return out, write
 
@@ -205,7 +205,7 @@ def resume_reader(spark: SparkSession, log: TopicLog, commits: CommitLog, group:
     saved = pos.snapshot_positions(
         spark, pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [topic])), f"{checkpoint}/start"
     )
-    out, write_rows = _collect_rows(root, "resume")
+    out, write_rows = _collect_rows(root, "resume", checkpoint)
     run = run_id_of(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -232,7 +232,7 @@ def topic_stream_direct(spark: SparkSession, data_dir: str, topics: list[str] |
     topics = topics or [SPLIT_TOPIC]
     root = work(spark, "direct-read")
     log = topic_source(spark, data_dir, topics, root, per_partition=False)
-    out, write_rows = _collect_rows(root, "direct")
+    out, write_rows = _collect_rows(root, "direct", f"{root}/checkpoints/fresh")
     starts = start_table(spark, start)
     stream = log.read_stream(spark, topics)
     if starts is not None:
@@ -247,7 +247,7 @@ def micro_batch_trigger(spark: SparkSession, data_dir: str, interval_seconds: fl
     batches has every row exactly once per occurrence."""
     root = work(spark, "trigger")
     log = topic_source(spark, data_dir, [topic], root, per_partition=False)
-    out, write_rows = _collect_rows(root, "trigger")
+    out, write_rows = _collect_rows(root, "trigger", f"{root}/checkpoints/trigger")
     stream = log.read_stream(spark, [topic])
     run_batches(stream, write_rows, f"{root}/checkpoints/trigger", interval_seconds=interval_seconds)
     return out.read(spark).select("topic", "partition", "offset", "value")
@@ -522,23 +522,32 @@ def dead_letter_reprocess_stream(spark: SparkSession, data_dir: str, error_topic
     )
 
 
-def hourly_topic_volume_stream(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
-    """Stream the whole log and append each topic's hourly volume once its hour is closed
-    by the watermark (message times run up to lateness behind arrival); returns what
-    the stream appended. Windows still open when the input ends are kept in the
-    checkpoint's state, to be emitted by a later run."""
+MESSAGE_SIZE = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value_bytes", T.IntegerType()),
+    ]
+)
+
+
+def hourly_topic_volume_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the whole log and return each topic's volume per hour of message time.
+
+    Every batch stores its messages' ids, times and lengths; the totals are taken over that
+    slim table, so late messages and copies from other batches count rightly in every hour.
+    """
     root = work(spark, "hourly-volume")
-    out = f"{root}/hourly_volume"
-    stream = audits.hourly_volume_stream(dump_log(data_dir).read_stream(spark, None), lateness)
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{root}/checkpoints/hourly-volume")
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    checkpoint = f"{root}/checkpoints/hourly-volume"
+    sizes = _message_table(root, "sizes", MESSAGE_SIZE)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sizes.append(audits.message_sizes(batch), run_id=run_id_of(checkpoint), batch_id=batch_id)
+
+    run_batches(dump_log(data_dir).read_stream(spark, None, max_files_per_trigger), store, checkpoint)
+    return audits.hourly_volume_of_sizes(sizes.read(spark))
 
 
 def offset_commit(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC) -> DataFrame:

@@ -354,10 +354,8 @@ HOURLY_TOPIC_VOLUME_STREAM_SQL = """
 WITH m AS (
   SELECT topic, "partition", "offset", min("timestamp") AS t, max(coalesce(octet_length(value), 0)) AS b
   FROM topic_messages GROUP BY ALL
-),
-w AS (SELECT max(t) - INTERVAL 6 HOUR AS watermark FROM m)
+)
 SELECT topic, date_trunc('hour', t) AS window_start, count(*) AS messages, sum(b) AS value_bytes
-FROM m, w
-WHERE date_trunc('hour', t) + INTERVAL 1 HOUR <= w.watermark
+FROM m
 GROUP BY topic, date_trunc('hour', t)
 """

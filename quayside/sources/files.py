@@ -29,3 +29,11 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (a staging copy); never a path from the data."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """A path pattern that matches only the table folder/name, be it one file or a folder.
+
+    A stream cannot start from a single file's path, but it accepts a pattern.
+    """
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"

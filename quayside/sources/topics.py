@@ -69,8 +69,9 @@ class TopicLog:
         The write is synchronous: it returns only after every message is acknowledged
         (Kafka sink) or committed (file log). Offline, a message's partition is a hash of
         its topic and value, and offsets are assigned after the rows are gathered per
-        partition, unique within the publish and increasing within a file; a Kafka
-        cluster assigns both itself.
+        partition, increasing within a file and above every offset stored before, so a
+        group that has read the log finds what is published later; a Kafka cluster assigns
+        both itself.
         """
         cols = set(messages.columns)
         value = F.col("value")
@@ -95,7 +96,9 @@ class TopicLog:
             F.lit(0).alias("timestampType"),
             (F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS)).alias("headers"),
         )
-        _write_partition_files(out, self.path, assign_offsets=True)
+        spark = messages.sparkSession
+        stored = self.read_all(spark).agg(F.max("offset")).first()[0] if files.exists(spark, self.path) else None
+        _write_partition_files(out, self.path, first_offset=0 if stored is None else stored + 1)
 
     # ---- reading -------------------------------------------------------------------
 
@@ -159,8 +162,10 @@ class TopicLog:
             return reader.load().select(TOPIC_COLUMNS)
         if self.dump:
             # The topic filter reaches each micro-batch's file scan; no topics: all of them.
-            reader = spark.readStream.schema(TOPIC_MESSAGE).option("pathGlobFilter", self.dump)
-            stream = reader.parquet(self.path)
+            reader = spark.readStream.schema(TOPIC_MESSAGE)
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            stream = reader.parquet(files.table_pattern(self.path, self.dump))
             if topics is not None:
                 stream = stream.where(F.col("topic").isin(topics))
             return stream.select(TOPIC_COLUMNS)
@@ -184,7 +189,7 @@ class TopicLog:
                 spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0")
 
 
-def _write_partition_files(messages: DataFrame, path: str, assign_offsets: bool = False) -> None:
+def _write_partition_files(messages: DataFrame, path: str, first_offset: int | None = None) -> None:
     """Append messages to the log folder, one folder per topic partition.
 
     The rebalance hint gathers each topic partition's rows into few tasks before the
@@ -198,8 +203,8 @@ def _write_partition_files(messages: DataFrame, path: str, assign_offsets: bool
         .withColumn(_PARTITION_DIR, F.col("partition"))
         .hint("rebalance", _TOPIC_DIR, _PARTITION_DIR)
     )
-    if assign_offsets:
-        gathered = gathered.withColumn("offset", F.monotonically_increasing_id())
+    if first_offset is not None:
+        gathered = gathered.withColumn("offset", F.monotonically_increasing_id() + first_offset)
     gathered.select(*TOPIC_COLUMNS, *[c for c in gathered.columns if c not in TOPIC_COLUMNS]).write.mode(
         "append"
     ).partitionBy(_TOPIC_DIR, _PARTITION_DIR).parquet(path)

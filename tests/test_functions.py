@@ -183,27 +183,18 @@ def test_hourly_windows_are_utc_hours_in_any_session_zone(spark):
     assert got == [(ten, 1, 2, 1), (ten + 3600, 1, 1, 0)]
 
 
-def test_hourly_volume_stream_drops_late_rows_and_copies(spark, tmp_path):
-    import datetime as dt
+def test_record_time_text_is_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
 
-    from quayside.operators.audits import hourly_volume_stream
-    from quayside.sources.schemas import TOPIC_MESSAGE
-
-    def at(h, m=0):
-        return dt.datetime(2026, 3, 2, h, m, tzinfo=dt.timezone.utc)
-
-    first = [(None, b"a", "t", 0, 1, at(10), 0), (None, b"bb", "t", 0, 2, at(12, 30), 0)]
-    second = [(None, b"d", "t", 0, 4, at(11, 45), 0), (None, b"e", "t", 0, 5, at(14), 0)]
-    # Last file: a row whose hour was emitted two batches ago, and a copy of offset 2.
-    third = [(None, b"c", "t", 0, 3, at(10, 15), 0), (None, b"bb", "t", 0, 2, at(12, 30), 0)]
-    for i, rows in enumerate((first, second, third)):
-        spark.createDataFrame(rows, TOPIC_MESSAGE).coalesce(1).write.parquet(f"{tmp_path}/in/f{i}")
-    stream = spark.readStream.schema(TOPIC_MESSAGE).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
-    query = (
-        hourly_volume_stream(stream, lateness="1 hour").writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start(f"{tmp_path}/out")
-    )
-    query.awaitTermination()
-    got = sorted((r.window_start.timestamp(), r.messages, r.value_bytes) for r in spark.read.parquet(f"{tmp_path}/out").collect())
-    assert got == [(at(10).timestamp(), 1, 1), (at(11).timestamp(), 1, 1), (at(12).timestamp(), 1, 2)]
+    from quayside.functions.text import create_date_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 does not exist on this day in New York.
+        times = spark.createDataFrame([(1772937000_000000,), (1772937000_120000,)], "t long").select(
+            create_date_text(F.timestamp_micros("t")).alias("text")
+        )
+        assert [r.text for r in times.collect()] == ["2026-03-08 02:30:00", "2026-03-08 02:30:00.120000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
