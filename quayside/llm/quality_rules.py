@@ -103,15 +103,13 @@ def quality_rules(documents: DataFrame, trusted_ids: DataFrame, min_score: float
     five-word windows. `trusted_ids` names the documents whose kind is wanted. Null and empty
     texts have no words, score 0 and fail.
     """
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+        score = m["ratio"] / F.greatest(2 * m["n_words"] - 1, F.lit(1))
+        counts = [m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+        return F.struct(*counts, failed.alias("base_failed"), score.alias("score"), (~failed & (score >= min_score)).alias("kept"))
+
     rows = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    measured = rows.withColumn("ratios", likelihood_ratios(documents, trusted_ids).scalar()).select(
-        "doc_id", "document", _measures(F.col("text"), F.col("ratios")).alias("measures")
-    )
-    return (
-        measured.select("doc_id", "document", "measures.*")
-        .withColumn("base_failed", failed)
-        .withColumn("score", F.col("ratio") / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept", "document")
-    )
+    scored = rows.withColumn("ratios", likelihood_ratios(documents, trusted_ids).scalar())
+    measures = bind(_measures(F.col("text"), F.col("ratios")), judged)
+    return scored.select("doc_id", measures.alias("measures"), "document").select("doc_id", "measures.*", "document")
