@@ -20,17 +20,18 @@ ANCHORS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 _WINDOWS = r"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{0,19}))"
 
 
-def _line_key(line: Column) -> Column:
-    return F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(line))
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
 
 
 def _windows(line: Column) -> Column:
-    """Hashes of a line's windows; a line of 20 characters or fewer also has its shorter ends."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_WINDOWS), F.lit(1)), lambda w: F.xxhash64(w)))
+    """A line's windows as text; those that begin near its end are shorter."""
+    return F.regexp_extract_all(line, F.lit(_WINDOWS), F.lit(1))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    return documents.select(F.explode(F.split("text", "\n")).alias("line")).select(_line_key(F.col("line")).alias("key"), "line").where("key is not null")
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).where(_has_word(F.col("line")))
+    return lines.select(F.xxhash64("line").alias("key"), "line")
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def _signatures(documents: DataFrame) -> DataFrame:
     count = BANDS * ROWS
     points = [((2 * k + 1) * (1 << 63) // count - (1 << 63) + (k * 0x9E3779B97F4A7C15 >> 8) % (1 << 50)) for k in range(count)]
     nearest = [F.min(F.col("window").bitwiseXOR(F.lit(p))).alias(f"m{k}") for k, p in enumerate(points)]
-    windows = _lines(documents).select("key", F.explode(_windows(F.col("line"))).alias("window"))
+    # Windows are hashed after the explode, in generated code; a function inside transform() is interpreted.
+    windows = _lines(documents).select("key", F.explode(_windows(F.col("line"))).alias("window")).select("key", F.xxhash64("window").alias("window"))
     # Rows of one band are taken from all over the points, so that they are independent.
     bands = [F.xxhash64(F.lit(b), *(f"m{b + r * BANDS}" for r in range(ROWS))) for b in range(BANDS)]
     return windows.groupBy("key").agg(*nearest).select("key", F.array(*bands).alias("bands"))
@@ -55,7 +57,8 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     sets = _lines(documents).where(may_hold(keys, "key")).groupBy("key").agg(F.first("line").alias("line"))
-    sets = stored(sets.select("key", _windows(F.col("line")).alias("windows")), "lines-sets")
+    hashes = F.array_distinct(F.transform(_windows(F.col("line")), lambda w: F.xxhash64(w)))
+    sets = stored(sets.select("key", hashes.alias("windows")), "lines-sets")
     both = F.size(F.array_intersect("a_set", "b_set"))
     links = (
         pairs.join(sets.toDF("a", "a_set"), "a")
@@ -69,14 +72,14 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents with only the first line of every group of similar lines, and `n_removed`.
 
-    A column n_removed of the input is replaced. First is the line of the smallest doc_id, and within it the smallest line number. Lines
-    without a word stay. All columns keep their names and order; null texts stay null, and a
+    A column n_removed of the input is replaced. First is the line of the smallest doc_id, and
+    within it the smallest line number. Lines without a word stay. All columns keep their names and order; null texts stay null, and a
     text whose lines all stand elsewhere becomes empty. Rows equal in doc_id and text are one
     document and stay equal.
     """
     text_key = F.xxhash64("text").alias("text_key")
     places = documents.select("doc_id", text_key, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    places = places.select("doc_id", "text_key", "line_no", _line_key(F.col("line")).alias("key")).where("key is not null").distinct()
+    places = places.where(_has_word(F.col("line"))).select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("key")).distinct()
     groups = with_small_side(places, similar_lines(documents, percent).toDF("key", "component"), "key", "left")
     places = stored(groups.withColumn("component", F.coalesce("component", "key")).drop("key"), "lines-places")
     place = F.struct("doc_id", "text_key", "line_no")
