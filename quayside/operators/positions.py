@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def snapshot_positions(spark: SparkSession, positions: DataFrame, folder: str) -
     return spark.read.schema(cols.schema).parquet(folder)
 
 
+def starting_offsets(positions: DataFrame, partitions: dict[str, int]) -> str:
+    """Positions as the text of Kafka's startingOffsets option, which must name every
+    partition: those without a position start at the earliest offset (-2). One row per
+    partition of the given topics is read to the driver."""
+    offsets = {topic: {str(p): -2 for p in range(count)} for topic, count in partitions.items()}
+    for r in positions.where(F.col("topic").isin(list(partitions))).collect():
+        offsets[r.topic][str(r.partition)] = r.committed_offset
+    return json.dumps(offsets)
+
+
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's position (columns topic, partition,
     committed_offset); partitions without one are read from the earliest offset.

@@ -11,10 +11,11 @@ everything available in one trigger.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,24 +57,26 @@ def _message_table(root: str, name: str, schema: T.StructType = MESSAGE_ROWS) ->
 
 def split_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, group: str = SPLIT_GROUP,
               on_error: str = DROP, write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
-              root: str | None = None, table: RecordTable | None = None,
-              resume_from_commits: bool = False) -> tuple[IngestStream, RecordTable]:
+              root: str | None = None, table: RecordTable | None = None, resume_from_commits: bool = False,
+              source: TopicLog | None = None, max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable]:
     """The split job over a topic under a consumer group: one record per comma token,
     stored in my_keyspace.table_1 every 5 seconds, a failed batch dropped, positions saved
     after each handled batch. A restart resumes from the checkpoint; a first run starts at
-    the earliest offset, or, with resume_from_commits, at the group's saved positions in
-    the data folder's commit log."""
+    the earliest offset, or, with resume_from_commits, at the group's latest positions in
+    the data folder's commit log and the job's own. The topic is read from source, such as
+    a Kafka cluster, when one is given."""
     root = root or work(spark, "split-job")
-    log = topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
+    log = source or topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "table_1")
-    commits = CommitLog(f"{root}/commits")
+    commits = CommitLog(f"{root}/commits", base=f"{data_dir.rstrip('/')}/group_offsets.parquet" if resume_from_commits else None)
     start = None
     if resume_from_commits:
-        start = pos.saved_positions(pos.commits_for_group(read_input(spark, data_dir, "group_offsets"), group, [topic]))
+        start = pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [topic]))
     job = IngestStream(
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=True,
         on_error=on_error, group=group, commits=commits, quarantine=_quarantine(root), interval_seconds=5,
         write=write, max_files_per_trigger=max_files_per_trigger, start_positions=start,
+        max_offsets_per_trigger=max_offsets_per_trigger,
     )
     return job, table
 
@@ -89,23 +92,26 @@ def split_stream_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPI
 def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = None,
                start: str | dict[tuple[str, int], int] = "earliest", write: BatchWriter | None = None,
                max_files_per_trigger: int | None = None, root: str | None = None,
-               table: RecordTable | None = None) -> tuple[IngestStream, RecordTable]:
+               table: RecordTable | None = None, source: TopicLog | None = None,
+               max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable]:
     """The direct job: topics without a consumer group from given starting offsets, one
     unsplit record per message into my_keyspace.tabel_name every 10 seconds, failed
     batches dropped.
 
     start is 'earliest' or {(topic, partition): first offset}; unlisted partitions start
     at the earliest offset. No position is saved and every run has a fresh checkpoint,
-    so each run starts where its parameters say.
+    so each run starts where its parameters say. The topics are read from source, such as
+    a Kafka cluster, when one is given.
     """
     topics = topics or [SPLIT_TOPIC]
     root = root or work(spark, "direct-job")
-    log = topic_source(spark, data_dir, topics, root, per_partition=bool(max_files_per_trigger))
+    log = source or topic_source(spark, data_dir, topics, root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "tabel_name")
     job = IngestStream(
         source=log, topics=topics, table=table, checkpoint=f"{root}/checkpoints/direct", split=False,
         on_error=DROP, group=None, quarantine=_quarantine(root), interval_seconds=10, write=write,
         max_files_per_trigger=max_files_per_trigger, start_positions=start_table(spark, start),
+        max_offsets_per_trigger=max_offsets_per_trigger,
     )
     return job, table
 
@@ -131,19 +137,22 @@ def direct_stream_job(spark: SparkSession, data_dir: str, topics: list[str] | No
 def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER_TOPIC,
                     group: str = DEAD_LETTER_GROUP, error_topic: str = DEFAULT_ERROR_TOPIC,
                     write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
-                    split: bool = True, root: str | None = None) -> tuple[IngestStream, RecordTable, TopicLog]:
+                    split: bool = True, root: str | None = None, table: RecordTable | None = None,
+                    source: TopicLog | None = None, errors: TopicLog | None = None,
+                    max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable, TopicLog]:
     """The dead-letter job: the split job into my_keyspace.table_name every 10 seconds,
     except that every record of a batch whose write fails is published to the error
-    topic; if that publish fails the query stops and the batch is retried on restart."""
+    topic; if that publish fails the query stops and the batch is retried on restart. The
+    topic is read from source and dead letters go to errors when these are given."""
     root = root or work(spark, "dead-letter-job")
-    log = topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
-    errors = TopicLog(f"{root}/errors")
-    table = record_table(root, "my_keyspace", "table_name")
+    log = source or topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
+    errors = errors or TopicLog(f"{root}/errors")
+    table = table or record_table(root, "my_keyspace", "table_name")
     job = IngestStream(
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=split,
         on_error=DEAD_LETTER, error_log=errors, error_topic=error_topic, group=group,
         commits=CommitLog(f"{root}/commits"), quarantine=_quarantine(root), interval_seconds=10,
-        write=write, max_files_per_trigger=max_files_per_trigger,
+        write=write, max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
     )
     return job, table, errors
 
@@ -210,7 +219,7 @@ def resume_reader(spark: SparkSession, log: TopicLog, commits: CommitLog, group:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_rows(batch, batch_id)
-        commits.append(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
+        commits.advance(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
 
     stream = pos.from_positions(log.read_stream(spark, [topic]), saved)
     run_batches(stream, handle, checkpoint)
@@ -350,19 +359,20 @@ FANOUT_ROUTE_COLUMNS = ("route_name", "topic", "keyspace", "table_name", "mode",
 
 def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame, root: str, commits: CommitLog,
                         error_log: TopicLog, interval_seconds: float | None = None,
-                        write: BatchWriter | None = None, quarantine: RecordTable | None = None) -> str:
+                        write: BatchWriter | None = None, quarantine: RecordTable | None = None,
+                        name: str = "fanout") -> str:
     """Store every routed topic into each of its routes' tables from one stream over
     the log; returns the tables' root folder.
 
     Each micro-batch is joined to the routes (a settings table, broadcast after one size
     check made before the stream starts), turned into records in each route's mode, and
-    written to all target tables in one partitioned write. After the batch is handled,
-    every route with a consumer group saves the group's positions on its topic. When the
-    write fails, the routes' error policies decide: if any route of the batch fails on
-    error, the query stops and the batch is retried on restart; otherwise the records of
-    'dead_letter' routes are published to their error topics and the rest are dropped.
-    interval_seconds=None runs once over everything available; a continuous run would
-    pass the smallest batch interval of the routes. With a quarantine table, the
+    written to the target tables, in one partitioned write for each error policy. So a
+    failed write affects only routes of its policy: 'drop' routes lose the batch, the
+    records of 'dead_letter' routes are published to their error topics, and 'fail' routes,
+    written last, stop the query, which retries the batch on restart. After the batch is
+    handled, every route with a consumer group saves the group's positions on its topic.
+    interval_seconds=None runs once over everything available. name tells apart streams
+    that share a root folder. With a quarantine table, the
     messages the routes reject (undecodable values, and null values of topics with a
     'split' route) are written there for each batch, once per message row.
     """
@@ -376,12 +386,15 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     def side_table(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
+    policy = F.when(F.col("on_error").isin(DROP, DEAD_LETTER), F.col("on_error")).otherwise(FAIL)
+    settings = settings.withColumn("on_error", policy)
+    used = {r.on_error for r in settings.select("on_error").distinct().collect()}
     side = side_table(settings.select(*ROUTE_SETTINGS, "on_error", "error_topic"))
     groups = side_table(
         settings.where(F.col("consumer_group").isNotNull()).select("topic", "consumer_group").distinct()
     )
     topic_modes = side_table(settings.groupBy("topic").agg(F.max(F.col("mode") == "split").alias("_splits")))
-    checkpoint = f"{root}/checkpoints/fanout"
+    checkpoint = f"{root}/checkpoints/{name}"
     run = run_id_of(checkpoint)
     tables = f"{root}/tables"
     extra = ("topic", "on_error", "error_topic")
@@ -400,28 +413,28 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
                 )
                 quarantine.append(rejected, run_id=run, batch_id=batch_id)
             records = route_records(batch, side, extra)
-            stored = records.drop(*extra)
-            try:
-                if write is None:
-                    write_partitioned(stored, tables, run, batch_id)
-                else:
-                    write(stored, batch_id)
-            except Exception as exc:
-                policies = {r.on_error for r in records.select("on_error").distinct().collect()}
-                if policies - {DROP, DEAD_LETTER}:
-                    raise
-                log.error("fan-out batch %s failed to write: %s", batch_id, exc)
-                if DEAD_LETTER in policies:
-                    letters = records.where(F.col("on_error") == DEAD_LETTER).select(
-                        F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)).alias("topic"),
-                        dead_letter_text(F.col("topic"), "raw_data").alias("value"),
-                    )
-                    error_log.publish(letters)
+            for on_error in [p for p in (DROP, DEAD_LETTER, FAIL) if p in used]:
+                own = records.where(F.col("on_error") == on_error)
+                try:
+                    if write is None:
+                        write_partitioned(own.drop(*extra), tables, f"{run}-{on_error}", batch_id)
+                    else:
+                        write(own.drop(*extra), batch_id)
+                except Exception as exc:
+                    if on_error == FAIL:
+                        raise
+                    log.error("fan-out batch %s failed to write its '%s' routes: %s", batch_id, on_error, exc)
+                    if on_error == DEAD_LETTER:
+                        letters = own.select(
+                            F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)).alias("topic"),
+                            dead_letter_text(F.col("topic"), "raw_data").alias("value"),
+                        )
+                        error_log.publish(letters)
             read = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
             positions = read.join(groups, "topic").select(
                 F.col("consumer_group").alias("group_id"), "topic", "partition", "committed_offset"
             )
-            commits.append(positions, run_id=run, batch_id=batch_id, metadata=f"fan-out batch {batch_id}")
+            commits.advance(positions, run_id=run, batch_id=batch_id, metadata=f"fan-out batch {batch_id}")
         finally:
             batch.unpersist()
 
@@ -430,38 +443,62 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
 
 
 def topic_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every routed topic into each of its target tables, in the route's mode, from
-    one stream over the log, saving each route's consumer-group positions."""
+    """Store every routed topic into each of its target tables, in the route's mode, with
+    one stream for each trigger interval that the routes ask for; every route's
+    consumer-group positions are saved."""
     root = work(spark, "fanout")
     routes = read_input(spark, data_dir, "topic_routes")
-    tables = route_fanout_stream(spark, dump_log(data_dir), routes, root, CommitLog(f"{root}/commits"),
-                                 TopicLog(f"{root}/errors"), quarantine=_quarantine(f"{root}/rejects"))
-    return spark.read.schema(ROUTED_RECORD).parquet(tables).select(
+    # A settings table: its few distinct intervals are read to the driver to start the streams.
+    for seconds in sorted({r.batch_seconds or 0 for r in routes.select("batch_seconds").distinct().collect()}):
+        route_fanout_stream(
+            spark, dump_log(data_dir), routes.where(F.coalesce("batch_seconds", F.lit(0)) == seconds), root,
+            CommitLog(f"{root}/commits"), TopicLog(f"{root}/errors"), interval_seconds=seconds,
+            quarantine=_quarantine(f"{root}/rejects"), name=f"fanout-{seconds}",
+        )
+    return spark.read.schema(ROUTED_RECORD).parquet(f"{root}/tables").select(
         "keyspace", "table_name", "create_date", "create_user", "raw_data"
     )
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LETTER_TOPIC,
-                       error_topic: str = DEFAULT_ERROR_TOPIC, group: str = "dead-letter-replay") -> DataFrame:
+                       error_topic: str = DEFAULT_ERROR_TOPIC, group: str = "dead-letter-replay",
+                       root: str | None = None) -> DataFrame:
     """Re-store the dead letters of one source topic into that topic's table.
 
-    Dead letters hold tokens, so they are stored as they are, clocked by their own
-    timestamp. The error topic's positions are saved after the append.
+    The table is that of the topic's first route, by name, that sends dead letters to the
+    error topic. Dead letters hold tokens, so they are stored as they are, clocked by their
+    own timestamp. A replay starts at the positions that earlier ones saved under root for
+    the source, and ends at positions fixed before it reads, which are saved after the
+    append; letters that arrive meanwhile are left for the next replay.
     """
-    root = work(spark, "dl-replay")
-    letters = messages(spark, data_dir, [error_topic])
-    parsed = parse_dead_letters(letters).where(F.col("source_topic") == F.lit(source))
+    root = root or work(spark, "dl-replay")
+    group, run = f"{group}-{source}", uuid.uuid4().hex
+    routes = read_input(spark, data_dir, "topic_routes").where((F.col("topic") == source) & _dead_letters_to(error_topic))
+    route = routes.orderBy("route_name").select("keyspace", "table_name").first() or ("my_keyspace", "table_name")
+    commits = CommitLog(f"{root}/commits")
+    everything = messages(spark, data_dir, [error_topic])
+    saved = pos.snapshot_positions(
+        spark, pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [error_topic])), f"{root}/replays/{run}/start"
+    )
+    ends = pos.snapshot_positions(spark, pos.next_positions(group, everything, saved), f"{root}/replays/{run}/end")
+    until = ends.select("topic", "partition", F.col("committed_offset").alias("_end"))
+    letters = pos.from_positions(everything, saved).join(checked_broadcast(until), ["topic", "partition"])
+    parsed = parse_dead_letters(letters.where(F.col("offset") < F.col("_end"))).where(F.col("source_topic") == F.lit(source))
     records = parsed.select(
         create_date_text("timestamp").alias("create_date"), F.lit("api").alias("create_user"), "raw_data"
     )
-    table = record_table(root, "my_keyspace", "table_name")
-    table.append(records)
-    CommitLog(f"{root}/commits").append(
-        pos.next_positions(group, letters.select("topic", "partition", "offset")), run_id="replay", batch_id=0
-    )
+    table = record_table(root, *route)
+    table.append(records, run_id=run)
+    commits.append(ends.withColumn("group_id", F.lit(group)), run_id=run, batch_id=0)
     return table.read(spark)
 
 
+def _dead_letters_to(error_topic: str) -> Column:
+    """Routes whose failed batches go to the error topic, by name or by default."""
+    named = F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)) == F.lit(error_topic)
+    return (F.col("on_error") == DEAD_LETTER) & named
+
+
 def reprocess_dead_letters(spark: SparkSession, source: TopicLog, routes: DataFrame, commits: CommitLog, root: str,
                            error_topic: str = DEFAULT_ERROR_TOPIC, group: str = DEAD_LETTER_REPROCESS_GROUP,
                            interval_seconds: float | None = None) -> str:
@@ -477,9 +514,8 @@ def reprocess_dead_letters(spark: SparkSession, source: TopicLog, routes: DataFr
     on the error topic are appended to the commit log, so a restart from the saved
     positions re-stores nothing twice; a replayed batch replaces its own earlier write.
     """
-    dead_lettering = (F.col("on_error") == DEAD_LETTER) & (F.col("error_topic") == F.lit(error_topic))
     targets = checked_broadcast(
-        routes.where(dead_lettering).select(F.col("topic").alias("source_topic"), "keyspace", "table_name").distinct()
+        routes.where(_dead_letters_to(error_topic)).select(F.col("topic").alias("source_topic"), "keyspace", "table_name").distinct()
     )
     checkpoint = f"{root}/checkpoints/{group}"
     run = run_id_of(checkpoint)
@@ -500,7 +536,7 @@ def reprocess_dead_letters(spark: SparkSession, source: TopicLog, routes: DataFr
                 "raw_data",
             )
             write_partitioned(records, tables, run, batch_id)
-            commits.append(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
+            commits.advance(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
         finally:
             batch.unpersist()
 

@@ -319,7 +319,7 @@ p AS (
 ),
 g AS (
   SELECT DISTINCT topic, keyspace, table_name FROM topic_routes
-  WHERE on_error = 'dead_letter' AND error_topic = 'error_topic_data'
+  WHERE on_error = 'dead_letter' AND coalesce(error_topic, 'error_topic_data') = 'error_topic_data'
 )
 SELECT g.keyspace, g.table_name, {_CREATE_DATE} AS create_date, 'api' AS create_user, p.raw_data
 FROM p JOIN g ON g.topic = p.source_topic

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quayside.sources import files
 from quayside.sources.schemas import GROUP_OFFSET
 
 
@@ -47,3 +48,20 @@ class CommitLog:
             F.lit(metadata).cast("string").alias("metadata"),
         )
         out.write.mode("overwrite").parquet(f"{self.path}/run={run_id}/batch={batch_id}")
+
+    def advance(self, positions: DataFrame, run_id: str, batch_id: int, metadata: str | None = None) -> None:
+        """Append the positions of a batch, none below what the run committed before.
+
+        The files of an offline log are not read in offset order, so the end of one batch
+        may lie below the end of an earlier one. Each commit repeats the positions of the
+        commit before it, which is therefore the only one to read.
+        """
+        spark, run = positions.sparkSession, f"{self.path}/run={run_id}"
+        stored = [int(n.removeprefix("batch=")) for n in files.child_names(spark, run) if n.startswith("batch=")]
+        before = max((b for b in stored if b < batch_id), default=None)
+        if before is not None:
+            columns = ["group_id", "topic", "partition", "committed_offset"]
+            earlier = spark.read.schema(GROUP_OFFSET).parquet(f"{run}/batch={before}").select(columns)
+            both = positions.select(columns).unionByName(earlier)
+            positions = both.groupBy(columns[:3]).agg(F.max("committed_offset").alias("committed_offset"))
+        self.append(positions, run_id, batch_id, metadata)

@@ -40,12 +40,15 @@ def as_message_value(text: Column) -> Column:
 @dataclass(frozen=True)
 class TopicLog:
     """A topic log. dump names one Parquet file in path that holds a copy of a whole log
-    (all topics, any row order); such a log is read-only and streams as one file."""
+    (all topics, any row order); such a log is read-only. partitions holds the partition
+    counts of Kafka topics; with them a stream starts reading at its saved positions
+    instead of reading from the earliest offset and leaving rows out."""
 
     path: str | None = None
     format: str = "parquet"
     options: dict = field(default_factory=dict)
     dump: str | None = None
+    partitions: dict[str, int] = field(default_factory=dict)
 
     # ---- writing -------------------------------------------------------------------
 

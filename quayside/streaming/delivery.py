@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import STATUS_OK, dead_letter_text, decode_utf8, split_literal, utf8_status
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC
-from quayside.operators.positions import from_positions, next_positions, snapshot_positions
+from quayside.operators.positions import from_positions, next_positions, snapshot_positions, starting_offsets
 from quayside.operators.records import RecordPlan, record_plan, rejected_messages
 from quayside.sources.commits import CommitLog
 from quayside.sources.tables import RecordTable
@@ -136,14 +136,20 @@ class IngestStream:
         return run_id_of(self.checkpoint)
 
     def messages(self, spark: SparkSession) -> DataFrame:
+        start = offsets = None
+        if self.start_positions is not None:
+            start = snapshot_positions(spark, self.start_positions, f"{self.checkpoint}/start")
+            counts = {t: n for t, n in self.source.partitions.items() if t in self.topics}
+            if len(counts) == len(self.topics):
+                offsets = starting_offsets(start, counts)
         stream = self.source.read_stream(
             spark,
             self.topics,
             max_files_per_trigger=self.max_files_per_trigger,
             max_offsets_per_trigger=self.max_offsets_per_trigger,
+            starting_offsets=offsets,
         )
-        if self.start_positions is not None:
-            start = snapshot_positions(spark, self.start_positions, f"{self.checkpoint}/start")
+        if start is not None:
             stream = from_positions(stream, start)
         if self.batch_clock:
             # Fixed per micro-batch in the offset log, so a replay sees the same time.
@@ -210,7 +216,7 @@ class IngestStream:
                     self._dead_letters(records)
             if self.commits is not None and self.group is not None and summary:
                 # Computed on the executors from the cached batch: a row per partition.
-                self.commits.append(
+                self.commits.advance(
                     next_positions(self.group, batch), run_id=self.run_id, batch_id=batch_id,
                     metadata=f"batch {batch_id}",
                 )
