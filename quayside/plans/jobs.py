@@ -442,17 +442,18 @@ def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame
     return tables
 
 
-def topic_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_route_fanout(spark: SparkSession, data_dir: str, on_schedule: bool = False) -> DataFrame:
     """Store every routed topic into each of its target tables, in the route's mode, with
     one stream for each trigger interval that the routes ask for; every route's
-    consumer-group positions are saved."""
+    consumer-group positions are saved. By default each stream handles what is available
+    and stops; on_schedule keeps to the interval between its batches until caught up."""
     root = work(spark, "fanout")
     routes = read_input(spark, data_dir, "topic_routes")
     # A settings table: its few distinct intervals are read to the driver to start the streams.
     for seconds in sorted({r.batch_seconds or 0 for r in routes.select("batch_seconds").distinct().collect()}):
         route_fanout_stream(
             spark, dump_log(data_dir), routes.where(F.coalesce("batch_seconds", F.lit(0)) == seconds), root,
-            CommitLog(f"{root}/commits"), TopicLog(f"{root}/errors"), interval_seconds=seconds,
+            CommitLog(f"{root}/commits"), TopicLog(f"{root}/errors"), interval_seconds=seconds if on_schedule else None,
             quarantine=_quarantine(f"{root}/rejects"), name=f"fanout-{seconds}",
         )
     return spark.read.schema(ROUTED_RECORD).parquet(f"{root}/tables").select(
