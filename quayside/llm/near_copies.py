@@ -24,7 +24,7 @@ from quayside.llm.shared import may_hold, smallest_reachable, stored
 SHINGLE = 5
 TREES = 12
 DEPTH = 8
-REGION = 32
+REGION = 64
 # Estimates from TREES * DEPTH functions are within 0.16 of the similarity (over four deviations).
 MARGIN = 0.16
 
