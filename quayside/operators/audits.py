@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_status
@@ -121,8 +121,38 @@ def missing_records(expected: DataFrame, stored: DataFrame, user: str = "api") -
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical, so any is kept."""
-    return messages.dropDuplicates(_MESSAGE_ID)
+    """One row per (topic, partition, offset); copies are identical, so any is kept.
+
+    Repeated ids are found from the id columns alone, and only their rows are deduplicated,
+    so the payloads of all other messages stay where they are read.
+    """
+    repeated = checked_broadcast(redelivered_messages(messages).select(*_MESSAGE_ID))
+    copies = messages.join(repeated, _MESSAGE_ID, "left_semi").dropDuplicates(_MESSAGE_ID)
+    return messages.join(repeated, _MESSAGE_ID, "left_anti").unionByName(copies)
+
+
+def missing_rows(missing: DataFrame, user: str = "api", block: int = 10_000) -> DataFrame:
+    """The records to add for missing_records: each pair as often as it is missing.
+
+    The repeats are made in blocks, so that a very frequent pair never needs a long array.
+    """
+    blocks = missing.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("missing") - 1, F.lit(block).cast("long"))).alias("_from"))
+    repeats = F.array_repeat(F.lit(0), F.least(F.lit(block), F.col("missing") - F.col("_from")).cast("int"))
+    return blocks.select("create_date", F.lit(user).alias("create_user"), "raw_data", F.explode(repeats)).drop("col")
+
+
+def payload_field_counts(fields: DataFrame) -> DataFrame:
+    """Per (topic, field, type) of payload_fields: the messages that hold it, the topic's
+    messages with an object, and the first and last time. Copies of a message count once."""
+    each = F.explode(F.concat(F.array(F.lit(None)), F.col("fields")))  # the null stands for the object itself
+    rows = fields.dropDuplicates(_MESSAGE_ID).select("topic", "timestamp", each.alias("_f"))
+    counts = rows.groupBy("topic", F.col("_f.field").alias("field"), F.col("_f.type").alias("type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
+    whole = F.max(F.when(F.col("type").isNull(), F.col("messages"))).over(Window.partitionBy("topic"))
+    return counts.withColumn("objects", whole).where(F.col("type").isNotNull()).select(
+        "topic", "field", "type", "messages", "objects", "first_time", "last_time"
+    )
 
 
 def time_window_offsets(messages: DataFrame, start, end) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table, in rows, that is broadcast to every task.
+# Largest side table, in rows and in bytes of text, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_TEXT_BYTES = 256 << 20
 
 
 def checked_broadcast(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """side marked for broadcast when it has at most limit rows, else unchanged.
+    """side marked for broadcast when it is small enough, else unchanged.
 
-    The count is one cheap pass over a side that is an aggregate or a settings table;
-    beyond the limit the join falls back to a shuffle join, where adaptive execution
-    splits skewed partitions.
+    At most limit rows and one are computed and kept to measure them. A side within the
+    limits is broadcast from those rows, so its input is not read again; beyond them the join
+    falls back to a shuffle join, where adaptive execution splits skewed partitions.
     """
     if side.isStreaming:
         return side
-    return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
+    head = side.limit(limit + 1).persist(StorageLevel.MEMORY_AND_DISK)
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in side.dtypes if kind in ("string", "binary")]
+    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(sum(text, F.lit(0))), F.lit(0))).first()
+    if rows <= limit and size <= BROADCAST_TEXT_BYTES:
+        return F.broadcast(head)
+    head.unpersist()
+    return side

@@ -139,11 +139,12 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
                     write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
                     split: bool = True, root: str | None = None, table: RecordTable | None = None,
                     source: TopicLog | None = None, errors: TopicLog | None = None,
-                    max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable, TopicLog]:
+                    max_offsets_per_trigger: int | None = None, tries: int = 1) -> tuple[IngestStream, RecordTable, TopicLog]:
     """The dead-letter job: the split job into my_keyspace.table_name every 10 seconds,
     except that every record of a batch whose write fails is published to the error
     topic; if that publish fails the query stops and the batch is retried on restart. The
-    topic is read from source and dead letters go to errors when these are given."""
+    topic is read from source and dead letters go to errors when these are given. A write is
+    tried the given number of times before its batch is given up."""
     root = root or work(spark, "dead-letter-job")
     log = source or topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     errors = errors or TopicLog(f"{root}/errors")
@@ -153,6 +154,7 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
         on_error=DEAD_LETTER, error_log=errors, error_topic=error_topic, group=group,
         commits=CommitLog(f"{root}/commits"), quarantine=_quarantine(root), interval_seconds=10,
         write=write, max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
+        tries=tries,
     )
     return job, table, errors
 

@@ -359,3 +359,24 @@ SELECT topic, date_trunc('hour', t) AS window_start, count(*) AS messages, sum(b
 FROM m
 GROUP BY topic, date_trunc('hour', t)
 """
+
+TOPIC_ARCHIVE_JOB_SQL = """
+SELECT DISTINCT *, timezone('UTC', "timestamp")::DATE AS day FROM topic_messages
+"""
+
+GROUP_REWIND_JOB_SQL = """
+WITH start AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS first
+  FROM group_offsets
+  WHERE group_id = 'topic' AND topic = 'my_topic' AND committed_at < TIMESTAMPTZ '2026-03-04 00:00:00+00'
+  GROUP BY ALL
+), numbered AS (
+  SELECT "partition", "offset", coalesce(len(string_split(try(decode(value)), ',')), 0) AS tokens,
+         (dense_rank() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 30 AS batch
+  FROM topic_messages LEFT JOIN start USING ("partition")
+  WHERE topic = 'my_topic' AND "offset" >= coalesce(first, 0)
+)
+SELECT 'topic' AS group_id, 'my_topic' AS topic, "partition", batch, min("offset") AS first_offset,
+       max("offset") + 1 AS committed_offset, count(*) AS deliveries, sum(tokens)::BIGINT AS records
+FROM numbered GROUP BY ALL
+"""

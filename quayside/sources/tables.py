@@ -96,6 +96,15 @@ class RecordTable:
                 .save()
             )
 
+    def withdraw(self, spark: SparkSession, run_id: str, batch_id: int) -> None:
+        """Take back what failed writes of a batch stored.
+
+        Stores without batches, such as Cassandra, keep it: there, write batches that must be
+        withdrawn under a key.
+        """
+        if self.format == "parquet":
+            self.append(spark.createDataFrame([], self.schema), run_id=run_id, batch_id=batch_id)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored row once per occurrence, with the declared schema."""
         if self.format != "parquet":

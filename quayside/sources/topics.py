@@ -27,6 +27,9 @@ from quayside.sources.schemas import TOPIC_COLUMNS, TOPIC_MESSAGE
 _TOPIC_DIR = "_t"
 _PARTITION_DIR = "_p"
 
+# Files of a log dump in one micro-batch, unless a caller sets a limit.
+DUMP_FILES_PER_TRIGGER = 1000
+
 
 def _topic_hex(topic: str) -> str:
     return topic.encode("utf-8").hex().upper()
@@ -166,8 +169,7 @@ class TopicLog:
         if self.dump:
             # The topic filter reaches each micro-batch's file scan; no topics: all of them.
             reader = spark.readStream.schema(TOPIC_MESSAGE)
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DUMP_FILES_PER_TRIGGER)
             stream = reader.parquet(files.table_pattern(self.path, self.dump))
             if topics is not None:
                 stream = stream.where(F.col("topic").isin(topics))

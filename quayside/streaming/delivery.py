@@ -94,7 +94,8 @@ class IngestStream:
     (direct jobs). group: the consumer group whose positions are saved to commits after
     each handled batch (None saves none). interval_seconds: the trigger of a continuous
     run. quarantine: table for rejected messages.
-    write: the record writer, by default table.append. preview_rows: log that many
+    write: the record writer, by default table.append. tries: how often a batch is written
+    before the failure policy applies; what failed tries stored is withdrawn. preview_rows: log that many
     records of each batch before it is written. batches keeps (batch id, records) of
     the most recent batches.
     """
@@ -118,6 +119,7 @@ class IngestStream:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     start_positions: DataFrame | None = None
+    tries: int = 1
     preview_rows: int = 0
     batches: list = field(default_factory=list)
     _plans: dict = field(default_factory=dict, init=False, repr=False)
@@ -207,10 +209,11 @@ class IngestStream:
                     rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
                 )
             try:
-                (self.write or self._append)(records, batch_id)
+                self._write(records, batch_id)
             except Exception as exc:
                 if self.on_error == FAIL:
                     raise
+                self.table.withdraw(batch.sparkSession, self.run_id, batch_id)
                 log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
                 if self.on_error == DEAD_LETTER:
                     self._dead_letters(records)
@@ -223,6 +226,16 @@ class IngestStream:
         finally:
             batch.unpersist()
 
+    def _write(self, records: DataFrame, batch_id: int) -> None:
+        """Write a batch, again after a failure while tries are left; the last error propagates."""
+        for left in reversed(range(self.tries)):
+            try:
+                return (self.write or self._append)(records, batch_id)
+            except Exception as exc:
+                if not left:
+                    raise
+                log.warning("batch %s of %s failed to write, %s tries left: %s", batch_id, self.topics, left, exc)
+
     def _append(self, records: DataFrame, batch_id: int) -> None:
         self.table.append(records, run_id=self.run_id, batch_id=batch_id)
 
