@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_status
 from quayside.operators.joins import checked_broadcast
+from quayside.operators.positions import unread_counts
 
 _MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -216,46 +217,17 @@ def route_lag(messages: DataFrame, routes: DataFrame, saved: DataFrame) -> DataF
     """Per route with a consumer group: the topic's partitions in the log, how many the
     group has a saved position for, and its lag, the distinct offsets at or after the
     saved position summed over partitions (a partition without one counts whole, since
-    the group would read it from the earliest offset).
-
-    Routes and positions are small side tables, broadcast after a size check. The
-    partitions come from a partial aggregate per topic partition; only rows the group
-    has not read are deduplicated on the message id, so the backlog, not the log, is
-    what crosses the shuffle.
-    """
+    the group would read it from the earliest offset)."""
     grouped = routes.where(F.col("consumer_group").isNotNull()).select("route_name", "topic", "consumer_group")
-    positions = saved.select(
-        F.col("group_id").alias("consumer_group"), "topic", "partition", F.col("committed_offset").alias("_pos")
-    )
-    route_key = ["route_name", "topic", "consumer_group"]
-    small_routes = checked_broadcast(grouped)
-    small_positions = checked_broadcast(positions)
-    ids = messages.select(*_MESSAGE_ID)
-    partitions = (
-        ids.select("topic", "partition").dropDuplicates()
-        .join(small_routes, "topic")
-        .join(small_positions, ["consumer_group", "topic", "partition"], "left")
-        .groupBy(*route_key)
-        .agg(
-            F.count(F.lit(1)).alias("partitions"),
-            F.count(F.col("_pos")).alias("committed_partitions"),
-        )
-    )
-    lag = (
-        ids.join(small_routes, "topic")
-        .join(small_positions, ["consumer_group", "topic", "partition"], "left")
-        .where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos")))
-        .select(*route_key, "partition", "offset")
-        .dropDuplicates()
-        .groupBy(*route_key)
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
-    return grouped.join(partitions, route_key, "left").join(lag, route_key, "left").select(
-        *route_key,
-        F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
-        F.coalesce("committed_partitions", F.lit(0)).cast("long").alias("committed_partitions"),
-        F.coalesce("lag", F.lit(0)).cast("long").alias("lag"),
+    start = saved.select(F.col("group_id").alias("consumer_group"), "topic", "partition", F.col("committed_offset").alias("start"))
+    partitions = messages.select("topic", "partition").distinct()
+    readers = grouped.select("topic", "consumer_group").distinct().join(partitions, "topic")
+    lags = unread_counts(messages, readers.join(start, ["consumer_group", "topic", "partition"], "left"))
+    totals = lags.groupBy("topic", "consumer_group").agg(
+        F.count(F.lit(1)).alias("partitions"), F.count("start").alias("committed_partitions"), F.sum("lag").alias("lag")
     )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("partitions", "committed_partitions", "lag")]
+    return grouped.join(totals, ["topic", "consumer_group"], "left").select("route_name", "topic", "consumer_group", *counts)
 
 
 def message_quarantine_counts(messages: DataFrame, routes: DataFrame) -> DataFrame:

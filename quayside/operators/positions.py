@@ -94,31 +94,34 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
 
 
+def unread_counts(messages: DataFrame, readers: DataFrame) -> DataFrame:
+    """readers with lag, the distinct offsets of their partition at or after their start.
+
+    readers has topic, partition, start (null: the earliest offset) and columns of its own. A
+    message is counted once, however many readers have yet to read it: offsets are counted
+    between the successive starts of a partition, and each reader adds up the counts from its
+    own start on. So what is shuffled is the ids of the backlog, once.
+    """
+    start = F.coalesce("start", F.lit(-1).cast("long"))
+    steps = checked_broadcast(readers.groupBy("topic", "partition").agg(F.array_sort(F.collect_set(start)).alias("_starts")))
+    passed = lambda offset: F.size(F.filter("_starts", lambda s: s <= offset))
+    unread = messages.select("topic", "partition", "offset").join(steps, ["topic", "partition"])
+    unread = unread.select("topic", "partition", "offset", passed(F.col("offset")).alias("_step")).where("_step > 0").dropDuplicates()
+    counts = unread.groupBy("topic", "partition", "_step").agg(F.count(F.lit(1)).alias("_unread"))
+    placed = readers.join(steps, ["topic", "partition"]).withColumn("_from", passed(start)).drop("_starts")
+    both = placed.join(counts, ["topic", "partition"], "left")
+    lag = F.coalesce(F.sum(F.when(F.col("_step") >= F.col("_from"), F.col("_unread"))), F.lit(0)).cast("long")
+    return both.groupBy(*readers.columns).agg(lag.alias("lag"))
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition) with a saved position: committed_offset,
     end_offset (one past the largest offset in the log, null if none) and lag, the
-    number of distinct offsets in the log at or after the saved position.
-
-    Only unread rows are deduplicated: each message is joined to the positions of its
-    partition (one row per group and partition, broadcast after a size check) and kept
-    when it lies at or after one, so the shuffle on the message id carries the backlog,
-    not the log. The end offsets are a partial aggregate per topic partition.
-    """
-    saved = saved_positions(commits).select(*_PART_KEY, "committed_offset")
-    ids = messages.select("topic", "partition", "offset")
-    ends = ids.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    unread = (
-        ids.join(checked_broadcast(saved), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .select(*_PART_KEY, "offset")
-        .dropDuplicates()
-        .groupBy(*_PART_KEY)
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
-    return (
-        saved.join(ends, ["topic", "partition"], "left")
-        .join(unread, _PART_KEY, "left")
-        .select(*_PART_KEY, "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
+    number of distinct offsets in the log at or after the saved position."""
+    saved = saved_positions(commits).select(*_PART_KEY, F.col("committed_offset").alias("start"))
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return unread_counts(messages, saved).join(ends, ["topic", "partition"], "left").select(
+        *_PART_KEY, F.col("start").alias("committed_offset"), "end_offset", "lag"
     )
 
 

@@ -223,11 +223,17 @@ def resume_reader(spark: SparkSession, log: TopicLog, commits: CommitLog, group:
         write_rows(batch, batch_id)
         commits.advance(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
 
-    stream = pos.from_positions(log.read_stream(spark, [topic]), saved)
+    stream = pos.from_positions(log.read_stream(spark, [topic], starting_offsets=_offsets(log, [topic], saved)), saved)
     run_batches(stream, handle, checkpoint)
     return out
 
 
+def _offsets(log: TopicLog, topics: list[str], start: DataFrame) -> str | None:
+    """Where a Kafka log is read from, when the partition counts of the topics are known."""
+    counts = {t: n for t, n in log.partitions.items() if t in topics}
+    return pos.starting_offsets(start, counts) if len(counts) == len(topics) else None
+
+
 def topic_stream_resume(spark: SparkSession, data_dir: str, group: str = SPLIT_GROUP, topic: str = SPLIT_TOPIC,
                         root: str | None = None) -> DataFrame:
     """Read a topic under a consumer group from its saved positions in the commit log."""

@@ -271,9 +271,13 @@ FROM m GROUP BY topic
 """
 
 DEAD_LETTER_BACKLOG_SQL = """
-WITH d AS (
+WITH s AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS start FROM group_offsets
+  WHERE group_id = 'dead-letter-reprocess' AND topic = 'error_topic_data' GROUP BY ALL
+), d AS (
   SELECT "timestamp", try(decode(value)) AS t
-  FROM topic_messages WHERE topic = 'error_topic_data' AND try(decode(value)) IS NOT NULL
+  FROM topic_messages LEFT JOIN s USING ("partition")
+  WHERE topic = 'error_topic_data' AND try(decode(value)) IS NOT NULL AND "offset" >= coalesce(start, 0)
 ), p AS (
   SELECT "timestamp",
          CASE WHEN strpos(t, ':') > 0 THEN substr(t, 1, strpos(t, ':') - 1) END AS source_topic,

@@ -41,8 +41,8 @@ def offset_batches(unread: DataFrame, limit: int) -> DataFrame:
     Offsets are numbered within blocks, after the counts of the blocks before, so that a
     partition with most of the log is spread over many tasks.
     """
-    tokens = F.coalesce(F.size(split_literal(decode_utf8("value"), ",")), F.lit(0))
-    tokens = F.when(decode_utf8("value").isNull(), 0).otherwise(tokens).cast("long")
+    text = decode_utf8("value")
+    tokens = F.when(text.isNotNull(), F.size(split_literal(text, ","))).otherwise(0).cast("long")
     rows = unread.select(*_PARTITION, "offset", tokens.alias("tokens")).groupBy(*_PARTITION, "offset")
     ids = rows.agg(F.count(F.lit(1)).alias("deliveries"), F.sum("tokens").alias("records"))
     ids = ids.withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))

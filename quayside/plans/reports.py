@@ -192,9 +192,12 @@ def unrouted_topics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unrouted_topics(messages(spark, data_dir), read_input(spark, data_dir, "topic_routes"))
 
 
-def dead_letter_backlog_report(spark: SparkSession, data_dir: str, error_topic: str = DEFAULT_ERROR_TOPIC) -> DataFrame:
-    """Dead letters waiting on the error topic per source topic, to plan replays."""
-    return audits.dead_letter_backlog(parse_dead_letters(messages(spark, data_dir, [error_topic])))
+def dead_letter_backlog_report(spark: SparkSession, data_dir: str, error_topic: str = DEFAULT_ERROR_TOPIC,
+                               group: str = "dead-letter-reprocess") -> DataFrame:
+    """Dead letters per source topic that the reprocessing group has yet to read, to plan replays."""
+    commits = positions.commits_for_group(read_input(spark, data_dir, "group_offsets"), group, [error_topic])
+    waiting = positions.from_positions(messages(spark, data_dir, [error_topic]), positions.saved_positions(commits))
+    return audits.dead_letter_backlog(parse_dead_letters(waiting))
 
 
 def route_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,22 @@ def test_a_second_replay_adds_nothing(spark, small_dir, work):
     first = jobs.dead_letter_replay(spark, small_dir, root=work).count()
     assert first > 0
     assert jobs.dead_letter_replay(spark, small_dir, root=work).count() == first
+
+
+@pytest.mark.parametrize("failures,stored", [(1, True), (2, False)])
+def test_failed_tries_leave_nothing_behind(spark, small_dir, work, failures, stored):
+    tried = []
+
+    def write(batch, batch_id):
+        tried.append(batch_id)
+        failing = len(tried) <= failures
+        table.append(batch.where("pos = 0") if failing else batch, run_id=job.run_id, batch_id=batch_id)
+        if failing:
+            raise RuntimeError("table store lost its connection")
+
+    job, table, errors = jobs.dead_letter_job(spark, small_dir, write=write, root=work, tries=2)
+    job.run(spark)
+    whole = job.batches[0][1]
+    assert len(tried) == 2 and whole > 0
+    assert table.read(spark).count() == (whole if stored else 0)
+    assert stored or jobs.dead_letters_of(spark, errors).count() == whole
