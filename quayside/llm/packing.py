@@ -10,7 +10,6 @@ histogram and the patterns have a fixed size, so only they pass through the driv
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
