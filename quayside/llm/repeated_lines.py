@@ -1,7 +1,8 @@
 """Removing repeated lines across documents, also those that differ a little.
 
-A line is the set of its 20-character windows that begin at a word. MinHash signatures of the
-sets are banded so that lines of 0.8 similarity almost surely share a band; lines that share
+A line is the set of its 20-character windows that begin at a word or lie within one, so that
+every character of a long word counts, as in addresses and in scripts without spaces. MinHash
+signatures of the sets are banded so that lines of 0.8 similarity almost surely share a band; lines that share
 one are compared in full, similar lines form components, and the first line of each component
 stays. Lines are named by 64-bit hashes of their text.
 """
@@ -17,7 +18,7 @@ BANDS, ROWS = 8, 3
 PERCENT = 80
 # Lines that share a band are compared with four of its members: the nearest to each point.
 ANCHORS = (0, -1, 0x5555555555555555, 0x3333333333333333)
-_WINDOWS = r"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{0,19}))"
+_WINDOWS = r"(?=((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D][^\r]{0,19}|[^\x20\x09-\x0D]{20}))"
 
 
 def _has_word(line: Column) -> Column:

@@ -79,3 +79,11 @@ def test_repeated_lines(spark, odd_documents, no_documents):
     cleaned = remove_repeated_lines(odd_documents)
     assert sorted(cleaned.columns) == sorted(odd_documents.columns) and cleaned.count() == len(ODD_TEXTS) + 4
     assert remove_repeated_lines(no_documents).count() == 0
+
+
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    # Invented lines: addresses, a script without spaces, and a word with a line separator inside.
+    chinese = "今天我们在这里讨论关于城市交通发展的若干重要问题"
+    lines = ["See https://example.org/articles/987", "See https://example.org/articles/123", chinese + "并且提出新的建议", chinese + "但是没有任何结果", "ab\u2028cd", "ab\u2028ef"]
+    documents = spark.createDataFrame(list(enumerate([*lines, lines[2]])), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_lines(documents).collect()} == {n: int(n == 6) for n in range(7)}
