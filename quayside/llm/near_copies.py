@@ -4,7 +4,8 @@ Texts are sets of five-word shingles. Each tree of the forest sorts the signatur
 hash functions, so texts that agree in the first few stand together. A region of texts with a
 common prefix is compared when it is small; a larger one is split by a longer prefix, as deep
 as its density asks. Candidates are confirmed on the full sets, and linked texts form
-components.
+components. Texts of crowded regions are compared with the most central ones there, and then,
+across the components found so far, with every text of such regions that can be similar.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.shared import may_hold, smallest_reachable, stored
+from quayside.llm.shared import may_hold, merged_components, similar_pairs, smallest_reachable, stored
 
 SHINGLE = 5
 TREES = 12
 DEPTH = 8
 REGION = 64
+# Texts of 0.8 similarity agree in the first three values of some tree but for 2 pairs in 10,000.
+SURE = 3
+CENTRAL = 4
 # Estimates from TREES * DEPTH functions are within 0.16 of the similarity (over four deviations).
 MARGIN = 0.16
 
@@ -108,8 +112,26 @@ def regions(shared: np.ndarray, limit: int = REGION) -> Iterator[tuple[int, int]
             todo += [(a, b, depth + 1) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
 
 
+def crowds(shared: np.ndarray, limit: int = REGION) -> Iterator[tuple[int, int]]:
+    """Regions of SURE common values whose rows need more than the pairs of `regions`.
+
+    They hold more than `limit` rows, or may go on in the part before or after this one.
+    """
+    cuts = [*np.flatnonzero(shared < SURE), len(shared)]
+    yield from ((a, b) for a, b in zip(cuts, cuts[1:]) if b - a > limit or a == 0 or b == len(shared))
+
+
+def central(sketches: np.ndarray) -> np.ndarray:
+    """The rows that agree most with the commonest value of each column."""
+    commonest = np.array([np.bincount(column, minlength=256).argmax() for column in sketches.T])
+    return np.argsort(-(sketches == commonest).sum(1), kind="stable")[:CENTRAL]
+
+
 def _candidates(least: float):
-    """Pairs of neighbours in one part of a tree whose signatures look similar enough."""
+    """Pairs of neighbours in one part of a tree whose signatures look similar enough.
+
+    A text of a crowd is also paired with itself.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -125,11 +147,23 @@ def _candidates(least: float):
         shared = np.maximum(np.logical_and.accumulate(same, axis=1).sum(1) - 1, 0)
         sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(order), -1)
         left, right = [], []
+        crowded = np.zeros(len(order), dtype=bool)
+        for low, high in crowds(shared):
+            crowded[low:high] = high - low > REGION
         for low, high in regions(shared):
+            if crowded[low]:
+                continue
             a, b = _pairs(high - low)
             close = (sketches[low + a] == sketches[low + b]).mean(1) >= least
             left += [contents[low + i] for i in a[close]]
             right += [contents[low + i] for i in b[close]]
+        for low, high in crowds(shared):
+            left += contents[low:high]
+            right += contents[low:high]
+            for n in central(sketches[low:high]) + low:
+                close = np.flatnonzero((sketches[low:high] == sketches[n]).mean(1) >= least) + low
+                left += [contents[n]] * len(close)
+                right += [contents[i] for i in close]
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["left", "right"])
 
     return find
@@ -166,18 +200,14 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
         .select("text")
         .mapInArrow(_sets, "content binary, shingles array<long>")
         .dropDuplicates(["content"])
-        .join(paired, "content"),
+        .join(paired, "content")
+        .select(F.col("content").alias("key"), "id", F.col("shingles").alias("items")),
         "near-copies-sets",
     )
-    side = lambda name, node: sets.select(F.col("content").alias(name), F.col("id").alias(node), F.col("shingles").alias(f"{name}_set"))
-    both = F.size(F.array_intersect("left_set", "right_set"))
-    links = (
-        pairs.join(side("left", "a"), "left")
-        .join(side("right", "b"), "right")
-        .where(100 * both >= percent * (F.size("left_set") + F.size("right_set") - both))
-        .select("a", "b")
-    )
-    found = smallest_reachable(links)
+    ids = lambda name, node: paired.select(F.col("content").alias(name), F.col("id").alias(node))
+    links = similar_pairs(pairs.where("left != right"), sets, percent).join(ids("left", "a"), "left").join(ids("right", "b"), "right")
+    crowded = pairs.where("left = right").select(F.col("left").alias("key"))
+    found = merged_components(smallest_reachable(links.select("a", "b")), sets.join(crowded, "key", "left_semi"), percent)
     classes = nodes.select("content", "id").join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return read.select("doc_id", "n_shingles", "content").join(classes, "content", "left").select(

@@ -83,3 +83,43 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .union(lowest)
             .distinct()
         )
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of pairs (left, right) whose items in `sets` (key, items) share `percent` of their union."""
+    both = F.size(F.array_intersect("left_items", "right_items"))
+    return (
+        pairs.join(sets.select(F.col("key").alias("left"), F.col("items").alias("left_items")), "left")
+        .join(sets.select(F.col("key").alias("right"), F.col("items").alias("right_items")), "right")
+        .where(100 * both >= percent * (F.size("left_items") + F.size("right_items") - both))
+        .select("left", "right")
+    )
+
+
+def merged_components(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components `found` (id, component), merged wherever two of `sets` (key, id, items) are similar.
+
+    This misses no pair: with all items in one order, rarest first, similar sets share an item
+    among their first ones, as many as a similar set may lack and one more. Sets that are in one
+    component already are not compared, so a dense group costs little once it is linked.
+    """
+    sets = sets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    items = sets.select("key", "component", F.size("items").alias("size"), F.explode("items").alias("item"))
+    items = with_small_side(items, items.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 4"), "item", "left")
+    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "item")))
+    first = items.groupBy("key", "component", "size").agg(ordered.alias("ordered"))
+    first = first.withColumn("ordered", F.slice("ordered", 1, F.expr(f"int(size * {100 - percent} div 100) + 1")))
+    first = stored(first.select("key", "component", "size", F.explode("ordered.item").alias("item")), "first-items")
+    mixed = first.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    first = first.join(mixed.select("item"), "item")
+    pairs = (
+        first.toDF("item", "left", "a", "left_size")
+        .join(first.toDF("item", "right", "b", "right_size"), "item")
+        .where(f"a < b and 100 * least(left_size, right_size) >= {percent} * greatest(left_size, right_size)")
+        .select("left", "right")
+        .distinct()
+    )
+    of = lambda key, name: sets.select(F.col("key").alias(key), F.col("component").alias(name))
+    links = similar_pairs(pairs, sets, percent).join(of("left", "a"), "left").join(of("right", "b"), "right").select("a", "b")
+    links = stored(links.distinct(), "merging-links")
+    return found if links.isEmpty() else smallest_reachable(found.toDF("a", "b").union(links))

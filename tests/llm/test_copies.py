@@ -1,11 +1,12 @@
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 from quayside.llm.exact_copies import exact_copies
 from quayside.llm.near_copies import near_copies, regions, shingles
 from quayside.llm.repeated_lines import remove_repeated_lines
-from quayside.llm.shared import smallest_reachable
+from quayside.llm.shared import merged_components, smallest_reachable
 from tests.llm.conftest import ODD_TEXTS, invented
 
 
@@ -87,3 +88,25 @@ def test_lines_that_differ_late_in_a_long_word_stay(spark):
     lines = ["See https://example.org/articles/987", "See https://example.org/articles/123", chinese + "并且提出新的建议", chinese + "但是没有任何结果", "ab\u2028cd", "ab\u2028ef"]
     documents = spark.createDataFrame(list(enumerate([*lines, lines[2]])), "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in remove_repeated_lines(documents).collect()} == {n: int(n == 6) for n in range(7)}
+
+
+def test_many_copies_held_together_by_one_text(spark):
+    # Invented words: each copy has its own edits, so it is similar to the original only.
+    words = [f"w{n}" for n in range(404)]
+    pick = random.Random(5)
+    texts = [" ".join(words)]
+    for copy in range(1, 1001):
+        edits = {80 * k + pick.randrange(70) for k in range(5)}
+        texts.append(" ".join(f"{w}x{copy}" if n in edits else w for n, w in enumerate(words)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in near_copies(documents, percent=87).collect()} == {0}
+
+
+def test_components_merge_over_every_similar_pair(spark):
+    pick = random.Random(7)
+    sets = {n: sorted(pick.sample(range(14), 10)) for n in range(60)}
+    rows = spark.createDataFrame([(n, n, s) for n, s in sets.items()], "key long, id long, items array<long>")
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})]
+    whole = {tuple(r) for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
+    some = smallest_reachable(spark.createDataFrame(links[:5], "a long, b long"))
+    assert {tuple(r) for r in merged_components(some, rows, 80).collect()} == whole
