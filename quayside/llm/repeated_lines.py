@@ -2,8 +2,9 @@
 
 A line is the set of its 20-character windows that begin at a word or lie within one, so that
 every character of a long word counts, as in addresses and in scripts without spaces. MinHash
-signatures of the sets are banded so that lines of 0.8 similarity almost surely share a band; lines that share
-one are compared in full, similar lines form components, and the first line of each component
+signatures of the sets are banded so that lines of 0.8 similarity almost surely share a band.
+Lines that share one are compared in full with its most central line, and then, across the
+components found so far, with every line that can be similar. The first line of each component
 stays. Lines are named by 64-bit hashes of their text.
 """
 
@@ -12,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.shared import may_hold, smallest_reachable, stored, with_small_side
+from quayside.llm.shared import may_hold, merged_components, similar_pairs, smallest_reachable, stored, with_small_side
 
 BANDS, ROWS = 8, 3
 PERCENT = 80
-# Lines that share a band are compared with four of its members: the nearest to each point.
-ANCHORS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 _WINDOWS = r"(?=((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D][^\r]{0,19}|[^\x20\x09-\x0D]{20}))"
 
 
@@ -50,24 +49,20 @@ def _signatures(documents: DataFrame) -> DataFrame:
 def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components (id, component) of lines with a similar other line, named by their keys."""
     signatures = stored(_signatures(documents), "lines-signatures").select("key", F.explode("bands").alias("band"))
-    anchors = [F.min(F.col("key").bitwiseXOR(F.lit(a))).bitwiseXOR(F.lit(a)).alias(f"a{n}") for n, a in enumerate(ANCHORS)]
-    crowded = stored(signatures.groupBy("band").agg(*anchors).where("a0 != a1"), "lines-bands")
-    members = signatures.where(may_hold(crowded, "band")).join(crowded, "band")
-    pairs = members.select("key", F.explode(F.array(*(f"a{n}" for n in range(len(ANCHORS))))).alias("other")).where("key != other")
-    pairs = stored(pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "lines-pairs")
-
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    crowded = stored(signatures.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1"), "lines-bands")
+    members = stored(signatures.where(may_hold(crowded, "band")).join(crowded, "band"), "lines-members")
+    keys = members.select("key").distinct()
     sets = _lines(documents).where(may_hold(keys, "key")).groupBy("key").agg(F.first("line").alias("line"))
     hashes = F.array_distinct(F.transform(_windows(F.col("line")), lambda w: F.xxhash64(w)))
-    sets = stored(sets.select("key", hashes.alias("windows")), "lines-sets")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    links = (
-        pairs.join(sets.toDF("a", "a_set"), "a")
-        .join(sets.toDF("b", "b_set"), "b")
-        .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both))
-        .select("a", "b")
-    )
-    return smallest_reachable(links)
+    sets = stored(sets.select("key", F.col("key").alias("id"), hashes.alias("items")), "lines-sets")
+    # The original of many edited lines has common windows only; each of the others has some of its own.
+    windows = sets.select("key", F.explode("items").alias("item"))
+    common = windows.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 4")
+    scores = with_small_side(windows, common, "item", "left").groupBy("key").agg(F.avg(F.coalesce("uses", F.lit(1))).alias("score"))
+    central = members.join(scores, "key").groupBy("band").agg(F.max(F.struct("score", "key"))["key"].alias("other"))
+    pairs = members.join(central, "band").where("key != other")
+    pairs = pairs.select(F.least("key", "other").alias("left"), F.greatest("key", "other").alias("right")).distinct()
+    return merged_components(smallest_reachable(similar_pairs(pairs, sets, percent).toDF("a", "b")), sets, percent)
 
 
 def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

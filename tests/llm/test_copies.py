@@ -110,3 +110,11 @@ def test_components_merge_over_every_similar_pair(spark):
     whole = {tuple(r) for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
     some = smallest_reachable(spark.createDataFrame(links[:5], "a long, b long"))
     assert {tuple(r) for r in merged_components(some, rows, 80).collect()} == whole
+
+
+def test_many_edits_of_one_line_are_one_group(spark):
+    # Invented words: each line changes one word of the first, at another place.
+    words = [f"word{n}" for n in range(10, 55)]
+    lines = [" ".join(words)] + [" ".join([*words[: n % 45], f"edit{n}", *words[n % 45 + 1 :]]) for n in range(3000)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert remove_repeated_lines(documents).where("n_removed = 0").count() == 1
