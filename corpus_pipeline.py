@@ -38,7 +38,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates, and none without words."""
-    dropped = stored(near_copies(docs).where("not kept or n_shingles = 0").select("doc_id").distinct(), "dropped-documents")
+    dropped = stored(near_copies(docs, percent=80).where("not kept or n_shingles = 0").select("doc_id").distinct(), "dropped-documents")
     return with_small_side(docs, dropped, "doc_id", "left_anti").select(docs.columns)
 
 
