@@ -72,6 +72,7 @@ def licences(documents: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
 
     Null and empty texts have none. A licence whose sentences are split over lines is found;
     a sentence that follows text without an end mark is found when it has a line of its own.
+    Each text is read both ways, and n_sentences is that of the reading which recognises more.
     """
     numbers = {s: n for n, s in enumerate(dict.fromkeys(normal(s) for _, sentences in rules for s in sentences), 1)}
     known = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
@@ -83,19 +84,19 @@ def licences(documents: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
         found = F.transform(_sentences(whole), lambda s: F.when(F.length(s) <= longest, number(s)))
         return F.filter(found, lambda n: n.isNotNull())
 
-    sequence = F.concat(F.lit(" "), F.array_join(F.transform("numbers", lambda n: n.cast("string")), "  "), F.lit(" "))
+    def sequence(numbers: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(F.transform(numbers, lambda n: n.cast("string")), "  "), F.lit(" "))
+
     sequences = {}
     for name, sentences in rules:
         sequences.setdefault(name, []).append("".join(f" {numbers[normal(s)]} " for s in sentences))
-    matches = F.array_compact(
-        F.array(*(F.when(_any([F.contains(F.col("sequence"), F.lit(s)) for s in found]), F.lit(name)) for name, found in sorted(sequences.items())))
-    )
+    stated = lambda found: _any([F.contains(F.col(reading), F.lit(s)) for s in found for reading in ("whole", "lines")])
+    matches = F.array_compact(F.array(*(F.when(stated(found), F.lit(name)) for name, found in sorted(sequences.items()))))
     lines = F.regexp_replace(text, r"\n", "\n\n")
     return (
         documents.select("doc_id", recognised(text).alias("numbers"), recognised(lines).alias("by_line"))
-        .withColumn("numbers", F.when(F.size("by_line") > F.size("numbers"), F.col("by_line")).otherwise(F.col("numbers")))
-        .withColumn("sequence", sequence)
-        .select("doc_id", matches.alias("licences"), F.size("numbers").alias("n_sentences"))
+        .select("doc_id", sequence("numbers").alias("whole"), sequence("by_line").alias("lines"), F.greatest(F.size("numbers"), F.size("by_line")).alias("n_sentences"))
+        .select("doc_id", matches.alias("licences"), "n_sentences")
         .withColumn("licensed", F.size("licences") > 0)
     )
 
