@@ -47,12 +47,47 @@ RULES: list[tuple[str, list[str]]] = [
             "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
         ],
     ),
+    (
+        "GPL-2.0-or-later",
+        [
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        ],
+    ),
+    (
+        "LGPL-2.1-or-later",
+        [
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        ],
+    ),
+    (
+        "LGPL-3.0-or-later",
+        [
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+        ],
+    ),
+    (
+        "LGPL-3.0-or-later",
+        [
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+        ],
+    ),
+    ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v."]),
+    (
+        "ISC",
+        [
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ],
+    ),
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0."]),
     ("CC-BY-4.0", ["Licensed under CC BY 4.0."]),
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0."]),
     ("LicenseRef-all-rights-reserved", ["All rights reserved."]),
 ]
 
+_BSD_2 = next(sentences for name, sentences in RULES if name == "BSD-2-Clause")
+_NO_ENDORSEMENT = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+RULES.append(("BSD-3-Clause", [*_BSD_2, _NO_ENDORSEMENT]))
+
 # A sentence ends at a mark before white space, at an empty line, or with the text.
 _SENTENCE_END = r"(?<=[.!?:])[\x20\x09-\x0D]+|\n[\x20\x09-\x0D]*\n"
 
@@ -90,7 +125,23 @@ def licences(documents: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
     sequences = {}
     for name, sentences in rules:
         sequences.setdefault(name, []).append("".join(f" {numbers[normal(s)]} " for s in sentences))
-    stated = lambda found: _any([F.contains(F.col(reading), F.lit(s)) for s in found for reading in ("whole", "lines")])
+    every = [s for found in sequences.values() for s in found]
+
+    def stated(found: list[str]) -> Column:
+        """Whether a rule is met in either reading, other than as a part of a longer rule."""
+        conditions = []
+        for s in found:
+            longer = [t for t in every if s in t and s != t]
+            alone, covered = [], []
+            for reading in ("whole", "lines"):
+                rest = F.col(reading)
+                for t in longer:
+                    rest = F.replace(rest, F.lit(t), F.lit("|"))
+                alone.append(F.contains(rest, F.lit(s)))
+                covered += [F.contains(F.col(reading), F.lit(t)) & ~alone[-1] for t in longer]
+            conditions.append(_any(alone) & ~_any(covered) if covered else _any(alone))
+        return _any(conditions)
+
     matches = F.array_compact(F.array(*(F.when(stated(found), F.lit(name)) for name, found in sorted(sequences.items()))))
     lines = F.regexp_replace(text, r"\n", "\n\n")
     return (
