@@ -21,6 +21,7 @@ from quayside.llm.quality_rules import quality_rules
 from quayside.llm.repeated_lines import remove_repeated_lines
 from quayside.llm.token_counts import token_count
 from quayside.llm.toxicity import fit_toxicity, score_toxicity
+from quayside.llm.whitening import whiten
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +101,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training sequences of 1024 tokens."""
     return pack(table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight whitened principal components; a deviation beyond a long is null."""
+    return whiten(table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
