@@ -63,9 +63,10 @@ def tag_user(df: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
 
 
 def conform_schema(df: DataFrame, lineage: bool = False) -> DataFrame:
-    """Exactly the record columns create_date, create_user, raw_data, as text, in order;
-    with lineage=True the lineage columns follow them."""
-    cols = [F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS]
+    """Exactly the record columns create_date, create_user, raw_data, as nullable text, in
+    order; with lineage=True the lineage columns follow them."""
+    # nullif with null changes no value, but makes a column nullable whatever it is built from.
+    cols = [F.nullif(F.col(c).cast("string"), F.lit(None)).alias(c) for c in RECORD_COLUMNS]
     if lineage:
         cols += [F.col(c) for c in LINEAGE_COLUMNS]
     return df.select(cols)

@@ -58,13 +58,15 @@ def _message_table(root: str, name: str, schema: T.StructType = MESSAGE_ROWS) ->
 def split_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, group: str = SPLIT_GROUP,
               on_error: str = DROP, write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
               root: str | None = None, table: RecordTable | None = None, resume_from_commits: bool = False,
-              source: TopicLog | None = None, max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable]:
+              source: TopicLog | None = None, max_offsets_per_trigger: int | None = None,
+              deduplicate: bool = False) -> tuple[IngestStream, RecordTable]:
     """The split job over a topic under a consumer group: one record per comma token,
     stored in my_keyspace.table_1 every 5 seconds, a failed batch dropped, positions saved
     after each handled batch. A restart resumes from the checkpoint; a first run starts at
     the earliest offset, or, with resume_from_commits, at the group's latest positions in
     the data folder's commit log and the job's own. The topic is read from source, such as
-    a Kafka cluster, when one is given."""
+    a Kafka cluster, when one is given. With deduplicate a message is stored once, however
+    often and late it is delivered."""
     root = root or work(spark, "split-job")
     log = source or topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "table_1")
@@ -76,11 +78,21 @@ def split_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, grou
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=True,
         on_error=on_error, group=group, commits=commits, quarantine=_quarantine(root), interval_seconds=5,
         write=write, max_files_per_trigger=max_files_per_trigger, start_positions=start,
-        max_offsets_per_trigger=max_offsets_per_trigger,
+        max_offsets_per_trigger=max_offsets_per_trigger, deduplicate=deduplicate,
     )
     return job, table
 
 
+def deduplicated_stream_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC, root: str | None = None,
+                            source: TopicLog | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The split job with every message stored once: the stream remembers the ids it has seen,
+    across batches and restarts, and the table is only ever appended to."""
+    job, table = split_job(spark, data_dir, topic, root=root, source=source, max_files_per_trigger=max_files_per_trigger,
+                           deduplicate=True)
+    job.run(spark)
+    return table.read(spark)
+
+
 def split_stream_job(spark: SparkSession, data_dir: str, topic: str = SPLIT_TOPIC) -> DataFrame:
     """Stream a topic under group 'topic' (first run: no saved position) into the split
     table, one record per comma-separated token, dropping batches whose write fails."""
@@ -93,14 +105,15 @@ def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = No
                start: str | dict[tuple[str, int], int] = "earliest", write: BatchWriter | None = None,
                max_files_per_trigger: int | None = None, root: str | None = None,
                table: RecordTable | None = None, source: TopicLog | None = None,
-               max_offsets_per_trigger: int | None = None) -> tuple[IngestStream, RecordTable]:
+               max_offsets_per_trigger: int | None = None, checkpoint: str | None = None) -> tuple[IngestStream, RecordTable]:
     """The direct job: topics without a consumer group from given starting offsets, one
     unsplit record per message into my_keyspace.tabel_name every 10 seconds, failed
     batches dropped.
 
     start is 'earliest' or {(topic, partition): first offset}; unlisted partitions start
-    at the earliest offset. No position is saved and every run has a fresh checkpoint,
-    so each run starts where its parameters say. The topics are read from source, such as
+    at the earliest offset. No position is saved and every job has a fresh checkpoint, also
+    in a root folder in use, so each starts where its parameters say; to go on with a stopped
+    job, run it again or pass its checkpoint. The topics are read from source, such as
     a Kafka cluster, when one is given.
     """
     topics = topics or [SPLIT_TOPIC]
@@ -108,7 +121,7 @@ def direct_job(spark: SparkSession, data_dir: str, topics: list[str] | None = No
     log = source or topic_source(spark, data_dir, topics, root, per_partition=bool(max_files_per_trigger))
     table = table or record_table(root, "my_keyspace", "tabel_name")
     job = IngestStream(
-        source=log, topics=topics, table=table, checkpoint=f"{root}/checkpoints/direct", split=False,
+        source=log, topics=topics, table=table, checkpoint=checkpoint or f"{root}/checkpoints/direct-{uuid.uuid4().hex[:12]}", split=False,
         on_error=DROP, group=None, quarantine=_quarantine(root), interval_seconds=10, write=write,
         max_files_per_trigger=max_files_per_trigger, start_positions=start_table(spark, start),
         max_offsets_per_trigger=max_offsets_per_trigger,
@@ -127,9 +140,9 @@ def start_table(spark: SparkSession, start: str | dict[tuple[str, int], int]) ->
 
 
 def direct_stream_job(spark: SparkSession, data_dir: str, topics: list[str] | None = None,
-                      start: str | dict[tuple[str, int], int] = "earliest") -> DataFrame:
+                      start: str | dict[tuple[str, int], int] = "earliest", root: str | None = None) -> DataFrame:
     """Stream topics without a consumer group and store one unsplit record per message."""
-    job, table = direct_job(spark, data_dir, topics, start)
+    job, table = direct_job(spark, data_dir, topics, start, root=root)
     job.run(spark)
     return table.read(spark)
 
@@ -139,19 +152,21 @@ def dead_letter_job(spark: SparkSession, data_dir: str, topic: str = DEAD_LETTER
                     write: BatchWriter | None = None, max_files_per_trigger: int | None = None,
                     split: bool = True, root: str | None = None, table: RecordTable | None = None,
                     source: TopicLog | None = None, errors: TopicLog | None = None,
-                    max_offsets_per_trigger: int | None = None, tries: int = 1) -> tuple[IngestStream, RecordTable, TopicLog]:
+                    max_offsets_per_trigger: int | None = None, tries: int = 1,
+                    on_error: str = DEAD_LETTER) -> tuple[IngestStream, RecordTable, TopicLog]:
     """The dead-letter job: the split job into my_keyspace.table_name every 10 seconds,
     except that every record of a batch whose write fails is published to the error
     topic; if that publish fails the query stops and the batch is retried on restart. The
     topic is read from source and dead letters go to errors when these are given. A write is
-    tried the given number of times before its batch is given up."""
+    tried the given number of times before its batch is given up. With on_error 'isolate' only
+    the records that the table refuses go to the error topic."""
     root = root or work(spark, "dead-letter-job")
     log = source or topic_source(spark, data_dir, [topic], root, per_partition=bool(max_files_per_trigger))
     errors = errors or TopicLog(f"{root}/errors")
     table = table or record_table(root, "my_keyspace", "table_name")
     job = IngestStream(
         source=log, topics=[topic], table=table, checkpoint=f"{root}/checkpoints/{group}", split=split,
-        on_error=DEAD_LETTER, error_log=errors, error_topic=error_topic, group=group,
+        on_error=on_error, error_log=errors, error_topic=error_topic, group=group,
         commits=CommitLog(f"{root}/commits"), quarantine=_quarantine(root), interval_seconds=10,
         write=write, max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
         tries=tries,
@@ -244,14 +259,15 @@ def topic_stream_resume(spark: SparkSession, data_dir: str, group: str = SPLIT_G
 
 
 def topic_stream_direct(spark: SparkSession, data_dir: str, topics: list[str] | None = None,
-                        start: str | dict[tuple[str, int], int] = "earliest") -> DataFrame:
-    """Read topics straight from the log from given starting offsets, saving no position."""
+                        start: str | dict[tuple[str, int], int] = "earliest", source: TopicLog | None = None) -> DataFrame:
+    """Read topics straight from the log from given starting offsets, saving no position. The
+    topics are read from source, such as a Kafka cluster, when one is given."""
     topics = topics or [SPLIT_TOPIC]
     root = work(spark, "direct-read")
-    log = topic_source(spark, data_dir, topics, root, per_partition=False)
+    log = source or topic_source(spark, data_dir, topics, root, per_partition=False)
     out, write_rows = _collect_rows(root, "direct", f"{root}/checkpoints/fresh")
     starts = start_table(spark, start)
-    stream = log.read_stream(spark, topics)
+    stream = log.read_stream(spark, topics, starting_offsets=None if starts is None else _offsets(log, topics, starts))
     if starts is not None:
         stream = pos.from_positions(stream, starts)
     run_batches(stream, write_rows, f"{root}/checkpoints/fresh")

@@ -45,7 +45,8 @@ def use_utc(spark: SparkSession) -> None:
 
 # Settings for large clusters, to be passed to the session builder by the deployment.
 # Adaptive execution sizes shuffle partitions at run time and splits skewed ones; the
-# advisory size keeps each shuffle partition well inside an executor's memory.
+# advisory size keeps each shuffle partition well inside an executor's memory. Streams that
+# deduplicate or join keep their state on local disk, backed up by the checkpoint.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -56,4 +57,5 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -57,8 +57,10 @@ class CommitLog:
         commit before it, which is therefore the only one to read.
         """
         spark, run = positions.sparkSession, f"{self.path}/run={run_id}"
-        stored = [int(n.removeprefix("batch=")) for n in files.child_names(spark, run) if n.startswith("batch=")]
-        before = max((b for b in stored if b < batch_id), default=None)
+        before = batch_id - 1 if files.exists(spark, f"{run}/batch={batch_id - 1}/_SUCCESS") else None
+        if before is None and batch_id:
+            stored = [int(n.removeprefix("batch=")) for n in files.child_names(spark, run) if n.startswith("batch=")]
+            before = max((b for b in stored if b < batch_id), default=None)
         if before is not None:
             columns = ["group_id", "topic", "partition", "committed_offset"]
             earlier = spark.read.schema(GROUP_OFFSET).parquet(f"{run}/batch={before}").select(columns)

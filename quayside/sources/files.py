@@ -31,6 +31,26 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small state file; None when there is none."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return stream.readLine() or ""
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one line of ASCII text to a state file, in place of what it held."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.writeBytes(text)
+    stream.close()
+
+
 def table_pattern(folder: str, name: str) -> str:
     """A path pattern that matches only the table folder/name, be it one file or a folder.
 

@@ -4,7 +4,7 @@ With format 'kafka' a TopicLog is a Kafka cluster reached through Spark's Kafka
 and sink (the options carry kafka.bootstrap.servers and the like). With format 'parquet'
 it is a folder that stands in for one offline:
 
-    <path>/_t=<hex of the UTF-8 topic name>/_p=<partition>/part-*.parquet
+    <path>/_t=<hex of the UTF-8 topic name>/_p=<partition>/_w=<name of the write>/part-*.parquet
 
 The hex folder name keeps topics that differ only in case, or that hold '/', spaces or
 non-ASCII letters, apart on every file system, and lets a reader subscribe to a topic by
@@ -15,9 +15,10 @@ one topic partition, so batch boundaries fall on partition files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ from quayside.sources.schemas import TOPIC_COLUMNS, TOPIC_MESSAGE
 
 _TOPIC_DIR = "_t"
 _PARTITION_DIR = "_p"
+_WRITE_DIR = "_w"
 
 # Files of a log dump in one micro-batch, unless a caller sets a limit.
 DUMP_FILES_PER_TRIGGER = 1000
@@ -66,9 +68,15 @@ class TopicLog:
             raise ValueError("offsets of a Kafka topic are assigned by the brokers; use publish()")
         if self.dump:
             raise ValueError("a log dump is read-only")
+        # The next publish looks for the last offset once more.
+        files.write_text(messages.sparkSession, self._next_offset, "")
         _write_partition_files(messages.select(TOPIC_COLUMNS), self.path)
 
-    def publish(self, messages: DataFrame, partitions: int = 1) -> None:
+    @property
+    def _next_offset(self) -> str:
+        return f"{self.path.rstrip('/')}/_next_offset"
+
+    def publish(self, messages: DataFrame, partitions: int = 1, batch: str | None = None) -> None:
         """Publish keyless messages: columns topic and value (text or bytes), optional
         key, timestamp (producer time, default now) and headers.
 
@@ -77,7 +85,11 @@ class TopicLog:
         its topic and value, and offsets are assigned after the rows are gathered per
         partition, increasing within a file and above every offset stored before, so a
         group that has read the log finds what is published later; a Kafka cluster assigns
-        both itself.
+        both itself. The next free offset is kept beside the log, so a publish reads nothing of
+        it unless an earlier one was cut short.
+
+        A batch that is published again under its name replaces its earlier messages offline;
+        Kafka gets them a second time.
         """
         cols = set(messages.columns)
         value = F.col("value")
@@ -103,8 +115,12 @@ class TopicLog:
             (F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS)).alias("headers"),
         )
         spark = messages.sparkSession
-        stored = self.read_all(spark).agg(F.max("offset")).first()[0] if files.exists(spark, self.path) else None
-        _write_partition_files(out, self.path, first_offset=0 if stored is None else stored + 1)
+        known = files.read_text(spark, self._next_offset)
+        if not known and files.exists(spark, self.path):
+            known = (self.read_all(spark).agg(F.max("offset")).first()[0] or 0) + 1
+        files.write_text(spark, self._next_offset, "")
+        last = _write_partition_files(out, self.path, first_offset=int(known or 0), name=batch)
+        files.write_text(spark, self._next_offset, str(int(known or 0) if last is None else last + 1))
 
     # ---- reading -------------------------------------------------------------------
 
@@ -191,11 +207,12 @@ class TopicLog:
             return
         for path in self._topic_paths(topics):
             if not files.exists(spark, path):
-                spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0")
+                spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(f"{path}/{_PARTITION_DIR}=0/{_WRITE_DIR}=none")
 
 
-def _write_partition_files(messages: DataFrame, path: str, first_offset: int | None = None) -> None:
-    """Append messages to the log folder, one folder per topic partition.
+def _write_partition_files(messages: DataFrame, path: str, first_offset: int | None = None, name: str | None = None) -> int | None:
+    """Add messages to the log folder, one folder per topic partition, under the write's name;
+    returns the largest offset written when offsets are assigned here.
 
     The rebalance hint gathers each topic partition's rows into few tasks before the
     write, so an unordered input does not leave a small file per task and partition;
@@ -206,13 +223,21 @@ def _write_partition_files(messages: DataFrame, path: str, first_offset: int | N
     gathered = (
         messages.withColumn(_TOPIC_DIR, F.hex(F.encode("topic", "UTF-8")))
         .withColumn(_PARTITION_DIR, F.col("partition"))
+        .withColumn(_WRITE_DIR, F.lit(f"w{name or uuid.uuid4().hex}"))
         .hint("rebalance", _TOPIC_DIR, _PARTITION_DIR)
     )
     if first_offset is not None:
         gathered = gathered.withColumn("offset", F.monotonically_increasing_id() + first_offset)
-    gathered.select(*TOPIC_COLUMNS, *[c for c in gathered.columns if c not in TOPIC_COLUMNS]).write.mode(
-        "append"
-    ).partitionBy(_TOPIC_DIR, _PARTITION_DIR).parquet(path)
+    written = Observation()
+    (
+        gathered.select(*TOPIC_COLUMNS, *[c for c in gathered.columns if c not in TOPIC_COLUMNS])
+        .observe(written, F.max("offset").alias("last"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(_TOPIC_DIR, _PARTITION_DIR, _WRITE_DIR)
+        .parquet(path)
+    )
+    return written.get.get("last")
 
 
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))

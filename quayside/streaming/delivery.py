@@ -9,6 +9,12 @@ record write follows the job's policy:
     drop         the error is logged, the batch is lost and the stream goes on
     dead_letter  every record of the batch is published to an error topic as
                  '<source topic>:<raw data>'; if that publish fails, the query stops
+    isolate      the records that the table refuses are found by writing halves of the
+                 batch; only they are published, and all others are stored
+
+What becomes of a failed batch is saved before its first dead letter is published. A job that
+stops after that follows the saved decision when the batch runs again, even if the table works
+by then, so each record ends up in the table or on the error topic, never in both.
 
 Spark saves its own progress in the checkpoint only after the handler returns, so a
 crash between the write and that commit replays the batch with the same batch id. Record
@@ -21,7 +27,9 @@ or the batch time fixed in the streaming plan), so a replay builds the same reco
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -34,17 +42,22 @@ from quayside.functions.text import STATUS_OK, dead_letter_text, decode_utf8, sp
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC
 from quayside.operators.positions import from_positions, next_positions, snapshot_positions, starting_offsets
 from quayside.operators.records import RecordPlan, record_plan, rejected_messages
+from quayside.sources import files
 from quayside.sources.commits import CommitLog
 from quayside.sources.tables import RecordTable
 from quayside.sources.topics import TopicLog
+from quayside.streaming.isolation import record_id, refused_record, without
 
 log = logging.getLogger("quayside.streaming")
 
 FAIL = "fail"
 DROP = "drop"
 DEAD_LETTER = "dead_letter"
-POLICIES = (FAIL, DROP, DEAD_LETTER)
+ISOLATE = "isolate"
+POLICIES = (FAIL, DROP, DEAD_LETTER, ISOLATE)
+RECENT_BATCHES = 1000
 
+MESSAGE_ID = ["topic", "partition", "offset"]
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -95,7 +108,11 @@ class IngestStream:
     each handled batch (None saves none). interval_seconds: the trigger of a continuous
     run. quarantine: table for rejected messages.
     write: the record writer, by default table.append. tries: how often a batch is written
-    before the failure policy applies; what failed tries stored is withdrawn. preview_rows: log that many
+    before the failure policy applies; what failed tries stored is withdrawn. most_refused: how
+    many records of a batch the isolate policy looks for before it stops the query, since the
+    table rather than the records is at fault then. It writes parts of a batch to find them, so
+    the writer must replace what it stored of the batch before, as table.append does, or write
+    under a key. deduplicate: hand on each message once, however late its copies arrive. preview_rows: log that many
     records of each batch before it is written. batches keeps (batch id, records) of
     the most recent batches.
     """
@@ -120,17 +137,21 @@ class IngestStream:
     max_offsets_per_trigger: int | None = None
     start_positions: DataFrame | None = None
     tries: int = 1
+    most_refused: int = 100
+    deduplicate: bool = False
     preview_rows: int = 0
-    batches: list = field(default_factory=list)
+    batches: deque = field(default_factory=lambda: deque(maxlen=RECENT_BATCHES))
+    _restarted: bool = field(default=True, init=False, repr=False)
     _plans: dict = field(default_factory=dict, init=False, repr=False)
     _summary_cols: list | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.on_error not in POLICIES:
             raise ValueError(f"on_error must be one of {POLICIES}")
-        if self.on_error == DEAD_LETTER and self.error_log is None:
-            raise ValueError("the dead_letter policy needs an error topic log")
-        if len(self.topics) != 1 and self.on_error == DEAD_LETTER:
+        letters = self.on_error in (DEAD_LETTER, ISOLATE)
+        if letters and self.error_log is None:
+            raise ValueError(f"the {self.on_error} policy needs an error topic log")
+        if len(self.topics) != 1 and letters:
             raise ValueError("dead letters name one source topic")
 
     @property
@@ -153,6 +174,9 @@ class IngestStream:
         )
         if start is not None:
             stream = from_positions(stream, start)
+        if self.deduplicate:
+            # The ids of all messages are kept in the stream's state, one small entry each.
+            stream = stream.dropDuplicates(MESSAGE_ID)
         if self.batch_clock:
             # Fixed per micro-batch in the offset log, so a replay sees the same time.
             stream = stream.withColumn("_clock", F.current_timestamp())
@@ -208,15 +232,7 @@ class IngestStream:
                 self.quarantine.append(
                     rejected_messages(batch, reject_null=self.split), run_id=self.run_id, batch_id=batch_id
                 )
-            try:
-                self._write(records, batch_id)
-            except Exception as exc:
-                if self.on_error == FAIL:
-                    raise
-                self.table.withdraw(batch.sparkSession, self.run_id, batch_id)
-                log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
-                if self.on_error == DEAD_LETTER:
-                    self._dead_letters(records)
+            self._store(records, batch_id)
             if self.commits is not None and self.group is not None and summary:
                 # Computed on the executors from the cached batch: a row per partition.
                 self.commits.advance(
@@ -226,6 +242,48 @@ class IngestStream:
         finally:
             batch.unpersist()
 
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        """Write a batch, or treat it by the failure policy; see the module's description."""
+        spark, decision = records.sparkSession, f"{self.checkpoint}/decisions/{batch_id}"
+        # Only the first batch of a run can be one that an earlier run left unfinished.
+        saved = files.read_text(spark, decision) if self._restarted else None
+        self._restarted = False
+        refused = json.loads(saved) if saved else None
+        if refused != "all":
+            try:
+                if self.on_error != ISOLATE:
+                    return self._write(records, batch_id)
+                refused = self._write_accepted(records, batch_id, refused or [])
+                if not refused:
+                    return None
+                log.error("the table refuses %s records of batch %s of %s", len(refused), batch_id, self.topics)
+            except Exception as exc:
+                if self.on_error in (FAIL, ISOLATE):
+                    raise
+                log.error("batch %s of %s failed to write: %s", batch_id, self.topics, exc)
+                refused = "all"
+        if self.on_error != DROP:
+            files.write_text(spark, decision, json.dumps(refused))
+        if refused == "all":
+            self.table.withdraw(spark, self.run_id, batch_id)
+        if self.on_error != DROP:
+            self._dead_letters(records if refused == "all" else records.where(record_id().isin(refused)), batch_id)
+
+    def _write_accepted(self, records: DataFrame, batch_id: int, refused: list[int]) -> list[int]:
+        """Write all records but those that the table refuses, and return the ids of these."""
+        misses = 0
+        while True:
+            accepted = without(records, refused)
+            try:
+                self._write(accepted, batch_id)
+                return refused
+            except Exception:
+                if misses == self.tries or len(refused) == self.most_refused:
+                    raise
+                found = refused_record(lambda part: (self.write or self._append)(part, batch_id), accepted)
+                misses += found is None
+                refused = refused + [found] if found is not None else refused
+
     def _write(self, records: DataFrame, batch_id: int) -> None:
         """Write a batch, again after a failure while tries are left; the last error propagates."""
         for left in reversed(range(self.tries)):
@@ -239,8 +297,8 @@ class IngestStream:
     def _append(self, records: DataFrame, batch_id: int) -> None:
         self.table.append(records, run_id=self.run_id, batch_id=batch_id)
 
-    def _dead_letters(self, records: DataFrame) -> None:
-        """Publish every record of the batch to the error topic; errors propagate.
+    def _dead_letters(self, records: DataFrame, batch_id: int) -> None:
+        """Publish records of a batch to the error topic; errors propagate.
 
         The value is exactly '<source topic>:<raw data>'. The record's create_date and
         create_user ride along as message headers, so a replay of the dead letters can
@@ -255,11 +313,12 @@ class IngestStream:
             dead_letter_text(self.topics[0], "raw_data").alias("value"),
             headers.alias("headers"),
         )
-        self.error_log.publish(letters)
+        self.error_log.publish(letters, batch=f"{self.run_id}-{batch_id}")
 
     def run(self, spark: SparkSession, once: bool = True) -> StreamingQuery:
         """Run the job. once=True processes everything available and stops; otherwise the
         query triggers every interval_seconds until the caller stops it."""
+        self._restarted = True
         if once:
             return run_batches(self.messages(spark), self.handle, self.checkpoint, None)
         return run_batches(

@@ -92,11 +92,11 @@ class _FlakyLog:
         self.log = log
         self.failed = False
 
-    def publish(self, messages, partitions=1):
+    def publish(self, messages, partitions=1, batch=None):
         if not self.failed:
             self.failed = True
             raise RuntimeError("broker unavailable")
-        self.log.publish(messages, partitions)
+        self.log.publish(messages, partitions, batch)
 
 
 def test_request_stream_replay_does_not_double_the_quarantine(spark, small_dir, work):

@@ -103,7 +103,7 @@ def test_failing_dead_letter_publish_fails_the_query(spark, work):
     msgs = _messages(spark)
 
     class BrokenLog(TopicLog):
-        def publish(self, messages, partitions=1):
+        def publish(self, messages, partitions=1, batch=None):
             raise RuntimeError("error topic down")
 
     ref = []
