@@ -13,13 +13,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.requests import NOT_JSON, NOT_OBJECT, without_nesting
+from quayside.functions.requests import NOT_ENCODABLE, NOT_JSON, NOT_OBJECT, without_nesting
 
 NULL_VALUE = "null_value"
 INVALID_UTF8 = "invalid_utf8"
 WRONG_TYPE = "wrong_type"
+NUMBER_TOO_LARGE = "number_too_large"
+TOO_DEEP = "too_deep"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -141,3 +144,84 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     rows = messages.select(*ids, "value")
     fields = T._parse_datatype_string("array<struct<field:string,type:string>>")
     return rows.mapInArrow(read, T.StructType([*rows.schema.fields[:-1], T.StructField("fields", fields)]))
+
+
+def plain_document(value: bytes | None) -> tuple[str | None, str | None]:
+    """A message's JSON object written anew, with one value per name, or why it is none."""
+    if value is None:
+        return None, NULL_VALUE
+    number = lambda digits: int(digits) if len(digits) <= 18 else float(digits)
+    try:
+        found = json.JSONDecoder(parse_constant=_no_constant, parse_int=number).decode(value.decode("utf-8"))
+        if not isinstance(found, dict):
+            return None, NOT_OBJECT
+        text = json.dumps(found, ensure_ascii=False, allow_nan=False)
+        text.encode("utf-8")
+        return text, None
+    except UnicodeDecodeError:
+        return None, INVALID_UTF8
+    except UnicodeEncodeError:
+        return None, NOT_ENCODABLE
+    except RecursionError:
+        return None, TOO_DEEP
+    except ValueError as exc:
+        return None, NUMBER_TOO_LARGE if "Out of range" in str(exc) else NOT_JSON
+
+
+def json_documents(messages: DataFrame) -> DataFrame:
+    """topic, partition, offset, timestamp and document, the whole JSON object of each message
+    as a VARIANT; where a message holds none, reason says why and value keeps its bytes."""
+    ids = ["topic", "partition", "offset", "timestamp", "value"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read = [plain_document(v) for v in batch.column(4).to_pylist()]
+            texts, reasons = (pa.array([r[i] for r in read], pa.string()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts, reasons], [*ids, "text", "reason"])
+
+    rows = messages.select(ids)
+    text, reason = (T.StructField(n, T.StringType()) for n in ("text", "reason"))
+    documents = rows.mapInArrow(read, T.StructType([*rows.schema.fields, text, reason]))
+    documents = documents.withColumn("document", F.try_parse_json("text")).drop("text")
+    # What the decoder reads but a VARIANT cannot hold is nested too deep.
+    return documents.withColumn("reason", F.coalesce("reason", F.when(F.col("document").isNull(), TOO_DEEP)))
+
+
+LEAF = T.StructType(
+    [
+        T.StructField("path", T.ArrayType(T.StringType())),
+        T.StructField("type", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("number", T.DoubleType()),
+    ]
+)
+
+
+def document_leaves(documents: DataFrame) -> DataFrame:
+    """One row per string, number, boolean, null and empty object or array of each `document`:
+    the names and positions that lead to it, its type, and its value as text or number."""
+    ids = [c for c in documents.columns if c != "document"]
+
+    def leaves(text: str) -> list[dict]:
+        found, open_ = [], [([], json.loads(text))]
+        while open_:
+            path, value = open_.pop()
+            kind = _kind(value)
+            if kind in ("object", "array") and value:
+                inner = value.items() if kind == "object" else enumerate(value)
+                open_ += [([*path, str(name)], v) for name, v in inner]
+                continue
+            words = value if kind == "string" else json.dumps(value) if kind == "boolean" else None
+            found.append({"path": path, "type": kind, "text": words, "number": float(value) if kind == "number" else None})
+        return found
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.struct([("path", pa.list_(pa.string())), ("type", pa.string()), ("text", pa.string()), ("number", pa.float64())])
+        for batch in batches:
+            found = [leaves(text) for text in batch.column(len(ids)).to_pylist()]
+            places = pa.array([n for n, own in enumerate(found) for _ in own], pa.int64())
+            rows = pa.array([leaf for own in found for leaf in own], kind)
+            yield pa.RecordBatch.from_arrays([*(c.take(places) for c in batch.columns[:-1]), *rows.flatten()], [*ids, *LEAF.names])
+
+    rows = documents.select(*ids, F.to_json("document").alias("document"))
+    return rows.mapInArrow(read, T.StructType([*rows.schema.fields[:-1], *LEAF.fields]))

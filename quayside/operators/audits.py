@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_status
 from quayside.operators.joins import checked_broadcast
+from quayside.operators.nearest import with_best_mark
 from quayside.operators.positions import unread_counts
 
 _MESSAGE_ID = ["topic", "partition", "offset"]
@@ -272,3 +273,60 @@ def request_quarantine_counts(rejected: DataFrame, topic) -> DataFrame:
         F.min("received_at").alias("first_time"),
         F.max("received_at").alias("last_time"),
     )
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The runs of offsets that no message of a topic partition has, between two that are there:
+    first_missing, last_missing, missing, and the times of the messages on either side."""
+    present = messages.groupBy(*_MESSAGE_ID).agg(F.min("timestamp").alias("timestamp"))
+    # Each message marks the offset after it, so that the mark before a message is another one's.
+    marks = present.select("topic", "partition", (F.col("offset") + 1).alias("at"), F.struct("offset", "timestamp").alias("mark"))
+    rows = with_best_mark(present.withColumn("at", F.col("offset")), marks, ["topic", "partition"], 100_000)
+    return rows.where(F.col("offset") > F.col("mark.offset") + 1).select(
+        "topic",
+        "partition",
+        (F.col("mark.offset") + 1).alias("first_missing"),
+        (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("mark.offset") - 1).alias("missing"),
+        F.col("mark.timestamp").alias("before_time"),
+        F.col("timestamp").alias("after_time"),
+    )
+
+
+def active_slots(messages: DataFrame, seconds: float) -> DataFrame:
+    """The first and last message time of each topic in every slot of `seconds`."""
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(int(seconds * 1_000_000)))
+    return messages.groupBy("topic", slot.alias("slot")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+
+def silences(slots: DataFrame, seconds: float) -> DataFrame:
+    """The pauses longer than `seconds` between neighbouring messages of a topic.
+
+    A slot is as long as the pause allowed, so none lies within a slot, and the slots' first and
+    last times tell all of them. Slots of several batches, overlapping or not, are merged first.
+    """
+    merged = slots.groupBy("topic", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("topic").orderBy("slot"))
+    pauses = merged.select("topic", before.alias("silent_from"), F.col("first").alias("silent_to"))
+    length = F.unix_micros("silent_to") - F.unix_micros("silent_from")
+    return pauses.where(length > int(seconds * 1_000_000)).withColumn("seconds", length / 1e6)
+
+
+def token_summaries(tokens: DataFrame, keys: list[str], tracked: int = 10_000) -> DataFrame:
+    """Per key the number of tokens and a sketch of the most frequent ones, of limited size."""
+    sketch = F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(tracked))
+    return tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), sketch.alias("sketch"))
+
+
+def frequent_tokens(summaries: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """The tokens that make up `share` of a topic's tokens, from its summaries of any period.
+
+    With `tracked` tokens in each sketch a count is off by far less than a thousandth of the
+    total, also after merging; the limit applied lies a tenth below `share`, so no token is missed.
+    """
+    merged = summaries.groupBy("topic").agg(
+        F.sum("total").cast("long").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
+    )
+    most = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
+    rows = merged.select("topic", "total", F.explode(most).alias("found")).where(F.col("found.count") >= 0.9 * share * F.col("total"))
+    return rows.select("topic", F.col("found.item").alias("token"), F.col("found.count").cast("long").alias("count"), "total")

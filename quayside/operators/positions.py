@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import checked_broadcast
+from quayside.operators.nearest import with_best_mark
 from quayside.sources import files
 
 _PART_KEY = ["group_id", "topic", "partition"]
+_HOUR = 3_600_000_000  # microseconds
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:
@@ -143,3 +146,49 @@ def next_positions(group: str, read: DataFrame, saved: DataFrame | None = None)
 
 def commits_for_group(commits: DataFrame, group: str, topics: list[str]) -> DataFrame:
     return commits.where((F.col("group_id") == group) & F.col("topic").isin(topics))
+
+
+def message_read_times(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every message and group with commits on its partition: where the group stood when the
+    message arrived (position), and when it had read it (read_at), each null without a commit.
+
+    position is the latest commit's at or before the message's time, of equally late ones the
+    largest; read_at is the first time any commit lay beyond the message. Copies of a message
+    count once.
+    """
+    groups = checked_broadcast(commits.select(*_PART_KEY).distinct())
+    unique = messages.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    rows = unique.join(groups, ["topic", "partition"])
+    stands = commits.select(*_PART_KEY, F.unix_micros("committed_at").alias("at"), F.struct("committed_at", "committed_offset").alias("mark"))
+    placed = with_best_mark(rows.withColumn("at", F.unix_micros("timestamp")), stands, _PART_KEY, _HOUR)
+    placed = placed.withColumn("position", F.col("mark.committed_offset")).drop("mark")
+    passed = commits.select(*_PART_KEY, F.col("committed_offset").alias("at"), F.col("committed_at").alias("mark"))
+    read = with_best_mark(placed.withColumn("at", F.col("offset") + 1), passed, _PART_KEY, 100_000, F.min, after=True)
+    return read.select(*_PART_KEY, "offset", "timestamp", "position", F.col("mark").alias("read_at"))
+
+
+def catch_up_forecast(commits: DataFrame, messages: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+    """Per group and partition with a commit: the backlog, how fast the group reads and the
+    partition grows, and when the group will have caught up.
+
+    The rates, in offsets per second, are slopes of least-squares lines through the commits and
+    through the messages from `since` on; null without two different times. state is
+    'caught_up', 'unknown' (no rate), 'catching_up' or 'growing'; seconds_left is null in the
+    second and the last.
+    """
+    recent = lambda rows, time: rows if since is None else rows.where(F.col(time) >= F.lit(since))
+
+    def rate(rows: DataFrame, keys: list[str], offset: str, time: str, name: str) -> DataFrame:
+        seconds = F.unix_micros(time) / 1e6
+        slope = F.when(F.min(time) < F.max(time), F.regr_slope(F.col(offset).cast("double"), seconds))
+        return rows.groupBy(*keys).agg(slope.alias(name))
+
+    unique = recent(messages, "timestamp").groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    arrivals = rate(unique, ["topic", "partition"], "offset", "timestamp", "arrival_rate")
+    distinct = recent(commits, "committed_at").select(*_PART_KEY, "committed_offset", "committed_at").distinct()
+    reads = rate(distinct, _PART_KEY, "committed_offset", "committed_at", "read_rate")
+    both = consumer_lag(commits, messages).join(reads, _PART_KEY, "left").join(arrivals, ["topic", "partition"], "left")
+    gain = F.col("read_rate") - F.col("arrival_rate")
+    state = F.when(F.col("lag") == 0, "caught_up").when(gain.isNull(), "unknown").when(gain > 0, "catching_up").otherwise("growing")
+    left = F.when(F.col("lag") == 0, 0.0).when(gain > 0, F.col("lag") / gain)
+    return both.select(*_PART_KEY, "lag", "read_rate", "arrival_rate", state.alias("state"), left.alias("seconds_left"))

@@ -3,18 +3,20 @@ hold, and an archive that outlives the topics."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.payloads import payload_fields, typed_payloads
+from quayside.functions.payloads import document_leaves, json_documents, payload_fields, typed_payloads
 from quayside.functions.text import utc_wall_clock
 from quayside.operators import audits
 from quayside.plans.common import dump_log, messages, work
 from quayside.sources import files
 from quayside.sources.schemas import MESSAGE_REJECT, TOPIC_COLUMNS, TOPIC_MESSAGE
-from quayside.sources.tables import RecordTable
+from quayside.sources.tables import KeyedTable, RecordTable
 from quayside.sources.topics import TopicLog
 from quayside.streaming.delivery import run_batches, run_id_of
 
@@ -28,6 +30,7 @@ PAYLOAD = T.StructType(
     ]
 )
 _IDS = ["topic", "partition", "offset"]
+_WHERE = [f for f in TOPIC_MESSAGE.fields if f.name in (*_IDS, "timestamp")]
 
 
 def json_table_job(spark: SparkSession, data_dir: str, schema: T.StructType = PAYLOAD, root: str | None = None,
@@ -39,23 +42,72 @@ def json_table_job(spark: SparkSession, data_dir: str, schema: T.StructType = PA
     folder of an earlier one continues where that one stopped.
     """
     root = root or work(spark, "json-table")
-    where = [f for f in TOPIC_MESSAGE.fields if f.name in (*_IDS, "timestamp")]
-    table = RecordTable("my_keyspace", "json_messages", root=f"{root}/tables", schema=T.StructType([*where, *schema.fields]))
-    rejects = RecordTable("quarantine", "json_messages", root=f"{root}/tables", schema=MESSAGE_REJECT)
-    checkpoint = f"{root}/checkpoints/json-table"
+    table = RecordTable("my_keyspace", "json_messages", root=f"{root}/tables", schema=T.StructType([*_WHERE, *schema.fields]))
+    read = lambda batch: typed_payloads(batch, schema)
+    stream = (source or dump_log(data_dir)).read_stream(spark, topics, max_files_per_trigger)
+    _store_payloads(stream, read, ["payload.*"], table, f"{root}/checkpoints/json-table")
+    return table.read(spark)
+
+
+def _store_payloads(stream: DataFrame, read: Callable[[DataFrame], DataFrame], columns: list[str], table: RecordTable,
+                    checkpoint: str) -> None:
+    """Store what `read` finds in each batch's messages, and quarantine those with a reason."""
+    rejects = RecordTable("quarantine", table.table, root=table.root, schema=MESSAGE_REJECT)
     run = run_id_of(checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        read = typed_payloads(batch, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        found = read(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects.append(read.where("reason is not null"), run_id=run, batch_id=batch_id)
-            fits = read.where("reason is null")
-            table.append(fits.select(*(f.name for f in where), "payload.*"), run_id=run, batch_id=batch_id)
+            rejects.append(found.where("reason is not null"), run_id=run, batch_id=batch_id)
+            fits = found.where("reason is null")
+            table.append(fits.select(*(f.name for f in _WHERE), *columns), run_id=run, batch_id=batch_id)
         finally:
-            read.unpersist()
+            found.unpersist()
 
-    run_batches((source or dump_log(data_dir)).read_stream(spark, topics, max_files_per_trigger), store, checkpoint)
-    return table.read(spark)
+    run_batches(stream, store, checkpoint)
+
+
+def json_document_job(spark: SparkSession, data_dir: str, root: str | None = None, source: TopicLog | None = None,
+                      topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream JSON messages into a table that keeps each document whole in a VARIANT column, so
+    that any field can be queried by its path, and return the leaves of all stored documents.
+
+    Messages that hold no JSON object, or one that is nested too deep for the column, are
+    quarantined with the reason. A run with the root folder of an earlier one continues there.
+    """
+    root = root or work(spark, "json-documents")
+    columns = T.StructType([*_WHERE, T.StructField("document", T.VariantType())])
+    table = RecordTable("my_keyspace", "json_documents", root=f"{root}/tables", schema=columns)
+    stream = (source or dump_log(data_dir)).read_stream(spark, topics, max_files_per_trigger)
+    _store_payloads(stream, json_documents, ["document"], table, f"{root}/checkpoints/json-documents")
+    return document_leaves(table.read(spark).select(*_IDS, "document"))
+
+
+KEYED_STATE = T.StructType(
+    [f for f in TOPIC_MESSAGE.fields if f.name != "timestampType"] + [T.StructField("slot", T.IntegerType())]
+)
+SLOTS = 64
+
+
+def keyed_state_job(spark: SparkSession, data_dir: str, root: str | None = None, source: TopicLog | None = None,
+                    topics: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a table of the newest value per topic and message key; a null value deletes the key.
+
+    The stream's state holds the newest message of every key, deletions included, so an older
+    message that arrives later changes nothing. Each batch writes the keys it changed; the table
+    is cut into slots by key, of which only those touched are written.
+    """
+    root = root or work(spark, "keyed-state")
+    table = KeyedTable("my_keyspace", "current_values", key=("topic", "key"), schema=KEYED_STATE, root=f"{root}/tables", block=("slot", 1))
+    stream = (source or dump_log(data_dir)).read_stream(spark, topics, max_files_per_trigger).where("key is not null")
+    newest = F.max(F.struct("timestamp", "offset", "partition", "value")).alias("newest")
+    current = stream.groupBy("topic", "key").agg(newest).select("topic", "key", "newest.*")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(spark, changed.withColumn("slot", F.pmod(F.xxhash64("topic", "key"), F.lit(SLOTS)).cast("int")))
+
+    run_batches(current, store, f"{root}/checkpoints/keyed-state", output_mode="update")
+    return table.read(spark).where("value is not null").select("topic", "key", "value", "partition", "offset", "timestamp")
 
 
 def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:

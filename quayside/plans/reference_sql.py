@@ -384,3 +384,47 @@ SELECT 'topic' AS group_id, 'my_topic' AS topic, "partition", batch, min("offset
        max("offset") + 1 AS committed_offset, count(*) AS deliveries, sum(tokens)::BIGINT AS records
 FROM numbered GROUP BY ALL
 """
+
+DEDUPLICATED_STREAM_JOB_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages
+  WHERE topic = 'my_topic' AND try(decode(value)) IS NOT NULL
+)
+SELECT {_CREATE_DATE} AS create_date, 'api' AS create_user, unnest(string_split(try(decode(value)), ',')) AS raw_data FROM m
+"""
+
+OFFSET_GAPS_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", min("timestamp") AS t FROM topic_messages GROUP BY ALL),
+w AS (
+  SELECT *, lag("offset") OVER o AS before, lag(t) OVER o AS before_time
+  FROM m WINDOW o AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS missing,
+       before_time, t AS after_time
+FROM w WHERE "offset" > before + 1
+"""
+
+MESSAGE_READ_TIMES_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", min("timestamp") AS t FROM topic_messages GROUP BY ALL)
+SELECT c.group_id, m.topic, m."partition", m."offset", m.t AS "timestamp",
+       (max({'at': c.committed_at, 'position': c.committed_offset}) FILTER (WHERE c.committed_at <= m.t)).position AS position,
+       min(c.committed_at) FILTER (WHERE c.committed_offset > m."offset") AS read_at
+FROM m JOIN group_offsets c ON m.topic = c.topic AND m."partition" = c."partition"
+GROUP BY ALL
+"""
+
+SILENT_PERIODS_SQL = """
+WITH w AS (
+  SELECT topic, lag("timestamp") OVER (PARTITION BY topic ORDER BY "timestamp") AS silent_from, "timestamp" AS silent_to
+  FROM topic_messages
+)
+SELECT *, (epoch_us(silent_to) - epoch_us(silent_from)) / 1e6 AS seconds
+FROM w WHERE epoch_us(silent_to) - epoch_us(silent_from) > 300000000
+"""
+
+KEYED_STATE_JOB_SQL = """
+SELECT topic, key, value, "partition", "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS n
+  FROM topic_messages WHERE key IS NOT NULL)
+WHERE n = 1 AND value IS NOT NULL
+"""

@@ -225,3 +225,18 @@ def quarantine_summary_report(spark: SparkSession, data_dir: str, fixed_topic: s
     cols = ["topic", "reason", "rows", "distinct_items", "first_time", "last_time"]
     out = [df.select(F.lit(name).alias("source"), *cols) for name, df in parts]
     return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+def offset_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges missing from each topic partition: what was lost, and when."""
+    return audits.offset_gaps(messages(spark, data_dir))
+
+
+def message_read_times_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group stood when a message arrived, and when it had read it."""
+    return positions.message_read_times(messages(spark, data_dir), read_input(spark, data_dir, "group_offsets"))
+
+
+def catch_up_forecast_report(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """When each consumer group will have read its backlog, or that the backlog grows."""
+    return positions.catch_up_forecast(read_input(spark, data_dir, "group_offsets"), messages(spark, data_dir), since)

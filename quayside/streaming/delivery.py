@@ -73,6 +73,7 @@ def run_batches(
     interval_seconds: float | None = None,
     until_caught_up: bool = True,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start stream with handler called on each micro-batch.
 
@@ -81,7 +82,7 @@ def run_batches(
     until_caught_up is set it is stopped as soon as all available input is processed,
     otherwise it runs until stopped by the caller.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if interval_seconds is None:
