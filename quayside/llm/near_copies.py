@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.shared import may_hold, merged_components, similar_pairs, smallest_reachable, stored
+from quayside.llm.shared import may_hold, merged_components, rarest_first, similar_pairs, smallest_reachable, stored
 
 SHINGLE = 5
 TREES = 12
@@ -207,7 +207,8 @@ def near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     ids = lambda name, node: paired.select(F.col("content").alias(name), F.col("id").alias(node))
     links = similar_pairs(pairs.where("left != right"), sets, percent).join(ids("left", "a"), "left").join(ids("right", "b"), "right")
     crowded = pairs.where("left = right").select(F.col("left").alias("key"))
-    found = merged_components(smallest_reachable(links.select("a", "b")), sets.join(crowded, "key", "left_semi"), percent)
+    ranked = rarest_first(sets.join(crowded, "key", "left_semi"), percent)
+    found = merged_components(smallest_reachable(links.select("a", "b")), sets, ranked, percent)
     classes = nodes.select("content", "id").join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return read.select("doc_id", "n_shingles", "content").join(classes, "content", "left").select(

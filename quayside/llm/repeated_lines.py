@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.shared import may_hold, merged_components, similar_pairs, smallest_reachable, stored, with_small_side
+from quayside.llm.shared import may_hold, merged_components, rarest_first, similar_pairs, smallest_reachable, stored, with_small_side
 
 BANDS, ROWS = 8, 3
 PERCENT = 80
-_WINDOWS = r"(?=((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D][^\r]{0,19}|[^\x20\x09-\x0D]{20}))"
+_LETTER = r"[^\x20\x09-\x0D]"
+# A window is looked at from where it begins; then a word is passed whole, or by one letter while
+# a full window is left within it.
+_WINDOWS = rf"(?=({_LETTER}[^\r]{{0,19}}+))(?:{_LETTER}(?={_LETTER}{{20}})|{_LETTER}++)"
 
 
 def _has_word(line: Column) -> Column:
@@ -56,13 +59,11 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     hashes = F.array_distinct(F.transform(_windows(F.col("line")), lambda w: F.xxhash64(w)))
     sets = stored(sets.select("key", F.col("key").alias("id"), hashes.alias("items")), "lines-sets")
     # The original of many edited lines has common windows only; each of the others has some of its own.
-    windows = sets.select("key", F.explode("items").alias("item"))
-    common = windows.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 4")
-    scores = with_small_side(windows, common, "item", "left").groupBy("key").agg(F.avg(F.coalesce("uses", F.lit(1))).alias("score"))
-    central = members.join(scores, "key").groupBy("band").agg(F.max(F.struct("score", "key"))["key"].alias("other"))
+    ranked = rarest_first(sets, percent)
+    central = members.join(ranked.select("key", "score"), "key").groupBy("band").agg(F.max(F.struct("score", "key"))["key"].alias("other"))
     pairs = members.join(central, "band").where("key != other")
     pairs = pairs.select(F.least("key", "other").alias("left"), F.greatest("key", "other").alias("right")).distinct()
-    return merged_components(smallest_reachable(similar_pairs(pairs, sets, percent).toDF("a", "b")), sets, percent)
+    return merged_components(smallest_reachable(similar_pairs(pairs, sets, percent).toDF("a", "b")), sets, ranked, percent)
 
 
 def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -24,9 +24,9 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_small_side(large: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    """Join narrow rows of keys: broadcast after counting them, shuffled when they are many."""
-    few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return large.join(F.broadcast(keys) if few else keys, on, how)
+    """Join narrow rows of keys, written once: broadcast after counting them, shuffled when they are many."""
+    keys = stored(keys, "join-side")
+    return large.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)
 
 
 def words(text: Column) -> Column:
@@ -96,30 +96,53 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def merged_components(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The components `found` (id, component), merged wherever two of `sets` (key, id, items) are similar.
+def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """key, id, size, score and first of `sets` (key, id, items).
 
-    This misses no pair: with all items in one order, rarest first, similar sets share an item
-    among their first ones, as many as a similar set may lack and one more. Sets that are in one
-    component already are not compared, so a dense group costs little once it is linked.
+    `first` holds the rarest items of a set, as many as a set of `percent` similarity may lack
+    and one more; `score` is how common its items are on average.
     """
-    sets = sets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    items = sets.select("key", "component", F.size("items").alias("size"), F.explode("items").alias("item"))
+    items = sets.select("key", "id", F.size("items").alias("size"), F.explode("items").alias("item"))
     items = with_small_side(items, items.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 4"), "item", "left")
-    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "item")))
-    first = items.groupBy("key", "component", "size").agg(ordered.alias("ordered"))
-    first = first.withColumn("ordered", F.slice("ordered", 1, F.expr(f"int(size * {100 - percent} div 100) + 1")))
-    first = stored(first.select("key", "component", "size", F.explode("ordered.item").alias("item")), "first-items")
+    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "item"))).alias("ordered")
+    ranked = items.groupBy("key", "id", "size").agg(ordered, F.avg(F.coalesce("uses", F.lit(1))).alias("score"))
+    first = F.slice(F.col("ordered.item"), 1, F.expr(f"int(size * {100 - percent} div 100) + 1"))
+    return stored(ranked.select("key", "id", "size", "score", first.alias("first")), "rarest-first")
+
+
+def merged_components(found: DataFrame, sets: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
+    """The components `found` (id, component), merged wherever two of `sets` (key, id, items) are similar.
+
+    `ranked` are the sets to compare, by rarest_first. This misses no pair: with all items in one
+    order, rarest first, two similar sets share an item before either has passed more items than
+    it may have of its own, which depends on both sizes. Sets in one component are not compared,
+    and of a dense group, whose members have their own items first, few pairs are left. So the
+    pairs grow with the sets, not with the square of a group.
+    """
+    named = ranked.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = named.select("key", "component", "size", F.posexplode("first").alias("before", "item"))
     mixed = first.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    first = first.join(mixed.select("item"), "item")
+    first = with_small_side(first, mixed.select("item"), "item", "left_semi").select("item", "key", "component", "size", "before")
+    first = stored(first, "shared-first-items")
+    # Two similar sets have percent / (100 + percent) of their joint size in common, so as many
+    # items must be left from the shared one on. A set meets those no smaller than itself.
+    fits = lambda size, before: f"({size} - {before}) * {100 + percent} >= {percent} * (size + other_size)"
+    smaller = first.where(f"(size - before) * {100 + percent} >= {2 * percent} * size")
     pairs = (
-        first.toDF("item", "left", "a", "left_size")
-        .join(first.toDF("item", "right", "b", "right_size"), "item")
-        .where(f"a < b and 100 * least(left_size, right_size) >= {percent} * greatest(left_size, right_size)")
+        smaller.toDF("item", "left", "a", "size", "before")
+        .join(first.toDF("item", "right", "b", "other_size", "other_before"), "item")
+        .where("a != b and (size < other_size or size = other_size and left < right)")
+        .where(f"{fits('size', 'before')} and {fits('other_size', 'other_before')}")
         .select("left", "right")
         .distinct()
     )
-    of = lambda key, name: sets.select(F.col("key").alias(key), F.col("component").alias(name))
+    of = lambda key, name: named.select(F.col("key").alias(key), F.col("component").alias(name))
     links = similar_pairs(pairs, sets, percent).join(of("left", "a"), "left").join(of("right", "b"), "right").select("a", "b")
     links = stored(links.distinct(), "merging-links")
-    return found if links.isEmpty() else smallest_reachable(found.toDF("a", "b").union(links))
+    if links.isEmpty():
+        return found
+    # A component is named by its smallest id, so merging the names is enough.
+    merged = smallest_reachable(links)
+    moved = with_small_side(found, merged.toDF("component", "joined"), "component", "left")
+    moved = moved.select("id", F.coalesce("joined", "component").alias("component"))
+    return moved.union(merged.join(found, "id", "left_anti").select("id", "component"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 from quayside.llm.exact_copies import exact_copies
 from quayside.llm.near_copies import near_copies, regions, shingles
 from quayside.llm.repeated_lines import remove_repeated_lines
-from quayside.llm.shared import merged_components, smallest_reachable
+from quayside.llm.shared import merged_components, rarest_first, smallest_reachable
 from tests.llm.conftest import ODD_TEXTS, invented
 
 
@@ -109,7 +109,7 @@ def test_components_merge_over_every_similar_pair(spark):
     links = [(a, b) for a in sets for b in sets if a < b and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})]
     whole = {tuple(r) for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
     some = smallest_reachable(spark.createDataFrame(links[:5], "a long, b long"))
-    assert {tuple(r) for r in merged_components(some, rows, 80).collect()} == whole
+    assert {tuple(r) for r in merged_components(some, rows, rarest_first(rows, 80), 80).collect()} == whole
 
 
 def test_many_edits_of_one_line_are_one_group(spark):
