@@ -10,6 +10,7 @@ histogram and the patterns have a fixed size, so only they pass through the driv
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,33 +23,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.shared import stored
-from quayside.llm.vocabulary import WORD, read_vocabulary
+from quayside.llm.vocabulary import SPACE, WORD, read_vocabulary
 
 END_TOKEN = 0
 GROUPS = 64
+LONG_RUN_CHARS = 50_000
+LONG_RUN = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_RUN_CHARS},}}")
+
+
+class Encoder:
+    """The tokenizer of a file; its merges must be in the order of the ids they make.
+
+    The splitter steps back over white space, which fails on very long runs. They are cut out
+    of the text and encoded by themselves, with the ids they have inside it.
+    """
+
+    def __init__(self, path: str):
+        vocabulary = read_vocabulary(path)
+        made = [vocabulary.ids[a + b] for a, b in vocabulary.merges]
+        if made != sorted(made):
+            raise ValueError(f"{path}: token ids do not follow the order of the merges")
+        self.special = tuple(vocabulary.special)
+        self.text, self.space = (
+            tiktoken.Encoding("packing", pat_str=p, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special) for p in (WORD, r"\s+")
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        for run in LONG_RUN.finditer(text) if len(text) >= LONG_RUN_CHARS else ():
+            # The last character of a run goes with the word that follows.
+            before_word = run.end() < len(text) and not text.startswith(self.special, run.end())
+            end = run.end() - before_word
+            parts.append(self.text.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+            parts.append(self.space.encode_to_numpy(text[run.start() : end]))
+            start = end
+        return np.concatenate([*parts, self.text.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of the file; its merges must be in the order of the ids they make."""
-    vocabulary = read_vocabulary(path)
-    made = [vocabulary.ids[a + b] for a, b in vocabulary.merges]
-    if made != sorted(made):
-        raise ValueError(f"{path}: token ids do not follow the order of the merges")
-    return tiktoken.Encoding("packing", pat_str=WORD, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def tokenise(documents: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
     """Per document: its tokens with the end token, checksums of whole windows, ids of the rest."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer_path)
+        encode_text = _encoder(tokenizer_path).encode
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 lengths, sums, rests = [], [], []
                 for text in part.column(1).to_pylist():
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                    ids = np.append(encode_text(text or ""), END_TOKEN).astype("<u4")
                     whole = len(ids) // window * window
                     lengths.append(len(ids))
                     sums.append([zlib.crc32(ids[i : i + window].tobytes()) for i in range(0, whole, window)])

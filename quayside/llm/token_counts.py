@@ -7,8 +7,10 @@ States are compiled when a text first needs them.
 
 A text is cut into chunks. The state map of a chunk is what it does from any entry state:
 the text before its first certain word boundary (which depends on what comes before), the
-tokens after it, and the text after its last one. State maps compose associatively, so a
-prefix scan over the chunks gives the count of the whole text however it was cut.
+tokens after it, and the text after its last one. State maps compose associatively, so the
+upward pass of a prefix scan over the chunks gives the count of the whole text however it was
+cut. Open text is passed on by reference and counted once, when both its ends are known, so
+the time grows with the length of a text, also of one without any boundary.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from quayside.llm.vocabulary import SEGMENT, WORD, Vocabulary, read_vocabulary
+from quayside.llm.vocabulary import SEGMENT, SPACE, WORD, Vocabulary, byte_characters, read_vocabulary
 
 CHUNK_CHARS = 1 << 16
 STATE_LIMIT = 200_000
@@ -93,24 +96,26 @@ class WordTransducer:
         return target, change
 
     def count(self, word: bytes) -> int:
-        if len(self.states) > STATE_LIMIT:
-            self.reset()
         state, tokens = self.start, 0
-        for byte in word:
-            state, change = state.next.get(byte) or self._compile(state, byte)
-            tokens += change
+        for begin in range(0, len(word), CHUNK_CHARS):
+            if len(self.states) > STATE_LIMIT:
+                self.reset()
+                state = self.states.setdefault(state.open, State(state.open))
+            for byte in word[begin : begin + CHUNK_CHARS]:
+                state, change = state.next.get(byte) or self._compile(state, byte)
+                tokens += change
         return tokens
 
 
 class StateMap(NamedTuple):
     """A chunk's effect: open text in front, tokens between the cuts, open text behind.
 
-    Without a cut, all text is in front and `tail` is None.
+    Open text is held in parts. Without a cut, all of it is in front and `tail` is None.
     """
 
-    head: str
+    head: tuple[str, ...]
     tokens: int
-    tail: str | None
+    tail: tuple[str, ...] | None
 
 
 class TokenCounter:
@@ -119,12 +124,20 @@ class TokenCounter:
     def __init__(self, path: str):
         vocabulary = read_vocabulary(path)
         self.words = WordTransducer(vocabulary)
-        self.split = regex.compile(WORD).findall
+        self.split_ascii = regex.compile(WORD).findall
+        self.split_any = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.bytes = str.maketrans(byte_characters())
         self.segments = re.compile(SEGMENT).findall
         self.special = list(vocabulary.special)
         self.split_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))).split
         self.known: dict[str, int] = {}
 
+    def _words(self, text: str) -> list[bytes]:
+        """The words of a text; which characters are letters beyond ASCII is for the tokenizer to say."""
+        if text.isascii():
+            return [w.encode() for w in self.split_ascii(text)]
+        return [w.translate(self.bytes).encode("latin-1") for w, _ in self.split_any(text)]
+
     def _segment(self, text: str) -> int:
         found = self.known.get(text)
         if found is None:
@@ -132,7 +145,7 @@ class TokenCounter:
                 found = self.words.count(text.encode())
             else:
                 plain = self.split_special(text) if any(s in text for s in self.special) else [text]
-                found = len(plain) - 1 + sum(self.words.count(w.encode()) for p in plain for w in self.split(p))
+                found = len(plain) - 1 + sum(self.words.count(w) for p in plain for w in self._words(p))
             if len(self.known) >= SEGMENT_LIMIT:
                 self.known.clear()
             if len(text) < 100:
@@ -142,39 +155,25 @@ class TokenCounter:
     def state_map(self, chunk: str) -> StateMap:
         pieces = self.segments(chunk)
         if len(pieces) < 2:
-            return StateMap(chunk, 0, None)
-        return StateMap(pieces[0], sum(map(self._segment, pieces[1:-1])), pieces[-1])
-
-    def total(self, state: StateMap) -> int:
-        """The tokens of a text that begins and ends with this map."""
-        return sum(self._segment(t) for t in (state.head, state.tail) if t) + state.tokens
+            return StateMap((chunk,), 0, None)
+        return StateMap((pieces[0],), sum(map(self._segment, pieces[1:-1])), (pieces[-1],))
 
     def compose(self, a: StateMap, b: StateMap) -> StateMap:
-        seam = self.state_map((a.head if a.tail is None else a.tail) + b.head)
-        if a.tail is None and b.tail is None:
-            return seam
-        if a.tail is None:
-            inner = seam.tokens + (self._segment(seam.tail) if seam.tail else 0)
-            return StateMap(seam.head, inner + b.tokens, b.tail)
-        if b.tail is None:
-            if seam.tail is None:
-                return StateMap(a.head, a.tokens, seam.head)
-            return StateMap(a.head, a.tokens + self._segment(seam.head) + seam.tokens, seam.tail)
-        return StateMap(a.head, a.tokens + self.total(seam) + b.tokens, b.tail)
-
-    def scan(self, maps: list[StateMap]) -> list[StateMap]:
-        """The map of each chunk together with all before it, in log2(n) parallel steps."""
-        step = 1
-        while step < len(maps):
-            maps = maps[:step] + [self.compose(a, b) for a, b in zip(maps, maps[step:])]
-            step *= 2
-        return maps
+        behind = a.head if a.tail is None else a.tail
+        cut = behind[-1][-1] not in SPACE and b.head[0][0] in SPACE
+        inner = [behind, b.head] if cut else [behind + b.head]
+        head = inner.pop(0) if a.tail is None else a.head
+        tail = inner.pop() if b.tail is None and inner else b.tail
+        return StateMap(head, a.tokens + sum(self._segment("".join(t)) for t in inner) + b.tokens, tail)
 
     def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
         if not text:
             return 0
-        chunks = [text[i : i + chunk_chars] for i in range(0, len(text), chunk_chars)]
-        return self.total(self.scan([self.state_map(c) for c in chunks])[-1])
+        maps = [self.state_map(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
+        while len(maps) > 1:
+            maps = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])] + maps[len(maps) // 2 * 2 :]
+        head, tokens, tail = maps[0]
+        return tokens + sum(self._segment("".join(t)) for t in (head, tail) if t)
 
 
 @lru_cache(maxsize=2)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 # Word boundaries of the tokenizer's split pattern never fall elsewhere than before white
 # space that follows other characters, so a text may be cut there into independent segments.
 # The class lists Unicode's white space.
-_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-SEGMENT = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+SEGMENT = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 

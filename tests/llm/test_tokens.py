@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quayside.llm.bpe_codec import ForcedBoundaryCodec, encode_and_decode
-from quayside.llm.packing import pack, repeat_counts
+from quayside.llm.packing import Encoder, pack, repeat_counts
 from quayside.llm.token_counts import TokenCounter, token_count
 from tests.llm.conftest import ODD_TEXTS, invented
 
@@ -43,6 +43,23 @@ def test_codec_gives_the_librarys_ids_and_text(codec, text):
     assert ours.encode(text) == (np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode())
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "\u3000", "x", "ab1", "é!", "word" + " " * 60_000, "<|endoftext|>" + "\n" * 60_000])
+def test_very_long_runs(counter, unit):
+    encoder = Encoder(BYTES)
+    text = "it's" + unit * ((5_000_000 if unit in " \nx" else 500_000) // len(unit)) + " end"
+    assert counter[0].count(text) == len(encoder.encode(text))
+    short = "it's" + unit * (200_000 // len(unit))
+    for whole in (short, short + "end", short + "<|endoftext|>"):
+        ids = counter[1].encode(whole, add_special_tokens=False).ids
+        assert encoder.encode(whole).tolist() == ids and counter[0].count(whole) == len(ids)
+
+
+def test_unassigned_characters_before_an_apostrophe(counter):
+    ours, library = counter
+    texts = [f"{chr(c)}'s a{chr(c)}'re" for c in (*range(0x80, 0xD800, 61), *range(0xE000, 0x110000, 611))]
+    assert [ours.count(t) for t in texts] == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_tables_with_odd_rows(odd_documents, no_documents, counter, codec):
     counts = odd_documents.select("text", token_count(F.col("text"), BYTES)).collect()
     assert len(counts) == len(ODD_TEXTS) + 4
