@@ -60,7 +60,8 @@ def position_resets(commits: DataFrame, bucket: str = "1 hour") -> DataFrame:
     )
 
 
-def snapshot_positions(spark: SparkSession, positions: DataFrame, folder: str) -> DataFrame:
+def snapshot_positions(spark: SparkSession, positions: DataFrame, folder: str,
+                       columns: tuple[str, ...] = ("topic", "partition", "committed_offset")) -> DataFrame:
     """A fixed copy of start positions for a stream, kept in the job's folder.
 
     The static side of a stream-static join is evaluated again for every micro-batch; a
@@ -68,7 +69,7 @@ def snapshot_positions(spark: SparkSession, positions: DataFrame, folder: str) -
     commits and skip rows. The copy is written once per checkpoint folder and read back
     on every restart, so all batches of a run filter against the same positions.
     """
-    cols = positions.select("topic", "partition", "committed_offset")
+    cols = positions.select(*columns)
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         cols.write.mode("overwrite").parquet(folder)
     return spark.read.schema(cols.schema).parquet(folder)

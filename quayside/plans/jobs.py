@@ -14,22 +14,21 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import create_date_text, dead_letter_text, utf8_status
+from quayside.functions.text import create_date_text
 from quayside.operators import audits
 from quayside.operators import positions as pos
 from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, parse_dead_letters
 from quayside.operators.records import to_records
-from quayside.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
+from quayside.operators.joins import checked_broadcast
 from quayside.plans.common import dump_log, load_log, messages, record_table, topic_source, work
-from quayside.plans.ingest import ROUTE_SETTINGS, route_records
+from quayside.plans.fanout import dead_letters_to, reprocess_dead_letters, route_fanout_stream, stored_in_routes
 from quayside.sources.commits import CommitLog
-from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, ROUTED_RECORD, TOPIC_MESSAGE
-from quayside.sources.tables import KeyedTable, RecordTable, read_input, write_partitioned
+from quayside.sources.schemas import MESSAGE_REJECT, RECORD_COLUMNS, TOPIC_MESSAGE
+from quayside.sources.tables import KeyedTable, RecordTable, read_input
 from quayside.sources.topics import TopicLog, header_text
 from quayside.streaming.delivery import DEAD_LETTER, DROP, FAIL, BatchWriter, IngestStream, run_batches, run_id_of
 
@@ -377,95 +376,6 @@ def route_streams(spark: SparkSession, routes: DataFrame, source: TopicLog, root
     return streams
 
 
-FANOUT_ROUTE_COLUMNS = ("route_name", "topic", "keyspace", "table_name", "mode", "delimiter", "consumer_group",
-                        "on_error", "error_topic", "batch_seconds")
-
-
-def route_fanout_stream(spark: SparkSession, source: TopicLog, routes: DataFrame, root: str, commits: CommitLog,
-                        error_log: TopicLog, interval_seconds: float | None = None,
-                        write: BatchWriter | None = None, quarantine: RecordTable | None = None,
-                        name: str = "fanout") -> str:
-    """Store every routed topic into each of its routes' tables from one stream over
-    the log; returns the tables' root folder.
-
-    Each micro-batch is joined to the routes (a settings table, broadcast after one size
-    check made before the stream starts), turned into records in each route's mode, and
-    written to the target tables, in one partitioned write for each error policy. So a
-    failed write affects only routes of its policy: 'drop' routes lose the batch, the
-    records of 'dead_letter' routes are published to their error topics, and 'fail' routes,
-    written last, stop the query, which retries the batch on restart. After the batch is
-    handled, every route with a consumer group saves the group's positions on its topic.
-    interval_seconds=None runs once over everything available. name tells apart streams
-    that share a root folder. With a quarantine table, the
-    messages the routes reject (undecodable values, and null values of topics with a
-    'split' route) are written there for each batch, once per message row.
-    """
-    settings = routes.select(*FANOUT_ROUTE_COLUMNS)
-    # The routes are tens of rows that do not grow with the data; only the topic names
-    # are read to the driver, to subscribe to them. One size check covers both sides
-    # derived from the routes, since neither has more rows than the routes.
-    topics = sorted(r.topic for r in settings.select("topic").distinct().collect())
-    small = settings.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-
-    def side_table(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    policy = F.when(F.col("on_error").isin(DROP, DEAD_LETTER), F.col("on_error")).otherwise(FAIL)
-    settings = settings.withColumn("on_error", policy)
-    used = {r.on_error for r in settings.select("on_error").distinct().collect()}
-    side = side_table(settings.select(*ROUTE_SETTINGS, "on_error", "error_topic"))
-    groups = side_table(
-        settings.where(F.col("consumer_group").isNotNull()).select("topic", "consumer_group").distinct()
-    )
-    topic_modes = side_table(settings.groupBy("topic").agg(F.max(F.col("mode") == "split").alias("_splits")))
-    checkpoint = f"{root}/checkpoints/{name}"
-    run = run_id_of(checkpoint)
-    tables = f"{root}/tables"
-    extra = ("topic", "on_error", "error_topic")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if quarantine is not None:
-                status = utf8_status("value")
-                reason = (
-                    F.when(status == "invalid_utf8", F.lit("invalid_utf8"))
-                    .when((status == "null") & F.col("_splits"), F.lit("null_value"))
-                )
-                rejected = batch.join(topic_modes, "topic").withColumn("reason", reason).where(
-                    F.col("reason").isNotNull()
-                )
-                quarantine.append(rejected, run_id=run, batch_id=batch_id)
-            records = route_records(batch, side, extra)
-            for on_error in [p for p in (DROP, DEAD_LETTER, FAIL) if p in used]:
-                own = records.where(F.col("on_error") == on_error)
-                try:
-                    if write is None:
-                        write_partitioned(own.drop(*extra), tables, f"{run}-{on_error}", batch_id)
-                    else:
-                        write(own.drop(*extra), batch_id)
-                except Exception as exc:
-                    if on_error == FAIL:
-                        raise
-                    log.error("fan-out batch %s failed to write its '%s' routes: %s", batch_id, on_error, exc)
-                    if on_error == DEAD_LETTER:
-                        letters = own.select(
-                            F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)).alias("topic"),
-                            dead_letter_text(F.col("topic"), "raw_data").alias("value"),
-                        )
-                        error_log.publish(letters)
-            read = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-            positions = read.join(groups, "topic").select(
-                F.col("consumer_group").alias("group_id"), "topic", "partition", "committed_offset"
-            )
-            commits.advance(positions, run_id=run, batch_id=batch_id, metadata=f"fan-out batch {batch_id}")
-        finally:
-            batch.unpersist()
-
-    run_batches(source.read_stream(spark, topics), handle, checkpoint, interval_seconds)
-    return tables
-
-
 def topic_route_fanout(spark: SparkSession, data_dir: str, on_schedule: bool = False) -> DataFrame:
     """Store every routed topic into each of its target tables, in the route's mode, with
     one stream for each trigger interval that the routes ask for; every route's
@@ -480,9 +390,7 @@ def topic_route_fanout(spark: SparkSession, data_dir: str, on_schedule: bool = F
             CommitLog(f"{root}/commits"), TopicLog(f"{root}/errors"), interval_seconds=seconds if on_schedule else None,
             quarantine=_quarantine(f"{root}/rejects"), name=f"fanout-{seconds}",
         )
-    return spark.read.schema(ROUTED_RECORD).parquet(f"{root}/tables").select(
-        "keyspace", "table_name", "create_date", "create_user", "raw_data"
-    )
+    return stored_in_routes(spark, f"{root}/tables")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LETTER_TOPIC,
@@ -498,7 +406,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LE
     """
     root = root or work(spark, "dl-replay")
     group, run = f"{group}-{source}", uuid.uuid4().hex
-    routes = read_input(spark, data_dir, "topic_routes").where((F.col("topic") == source) & _dead_letters_to(error_topic))
+    routes = read_input(spark, data_dir, "topic_routes").where((F.col("topic") == source) & dead_letters_to(error_topic))
     route = routes.orderBy("route_name").select("keyspace", "table_name").first() or ("my_keyspace", "table_name")
     commits = CommitLog(f"{root}/commits")
     everything = messages(spark, data_dir, [error_topic])
@@ -518,58 +426,6 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, source: str = DEAD_LE
     return table.read(spark)
 
 
-def _dead_letters_to(error_topic: str) -> Column:
-    """Routes whose failed batches go to the error topic, by name or by default."""
-    named = F.coalesce("error_topic", F.lit(DEFAULT_ERROR_TOPIC)) == F.lit(error_topic)
-    return (F.col("on_error") == DEAD_LETTER) & named
-
-
-def reprocess_dead_letters(spark: SparkSession, source: TopicLog, routes: DataFrame, commits: CommitLog, root: str,
-                           error_topic: str = DEFAULT_ERROR_TOPIC, group: str = DEAD_LETTER_REPROCESS_GROUP,
-                           interval_seconds: float | None = None) -> str:
-    """Stream the error topic under a consumer group and re-store every dead letter into
-    the tables of its source topic's routes; returns the tables' root folder.
-
-    Dead letters hold what the failed batch would have stored (a token, or a whole
-    message), so each is stored as it is, clocked by its own timestamp, into the table
-    of every route of its source topic that sends failed batches to this error topic
-    (on_error 'dead_letter'); other letters, and letters without a ':', stay on the
-    error topic. The routes are a settings table, broadcast after one size check made
-    before the stream starts. After each batch is written, the group's positions
-    on the error topic are appended to the commit log, so a restart from the saved
-    positions re-stores nothing twice; a replayed batch replaces its own earlier write.
-    """
-    targets = checked_broadcast(
-        routes.where(_dead_letters_to(error_topic)).select(F.col("topic").alias("source_topic"), "keyspace", "table_name").distinct()
-    )
-    checkpoint = f"{root}/checkpoints/{group}"
-    run = run_id_of(checkpoint)
-    saved = pos.snapshot_positions(
-        spark, pos.saved_positions(pos.commits_for_group(commits.read(spark), group, [error_topic])), f"{checkpoint}/start"
-    )
-    tables = f"{root}/tables"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            letters = parse_dead_letters(batch).where(F.col("source_topic").isNotNull())
-            records = letters.join(targets, "source_topic").select(
-                "keyspace",
-                "table_name",
-                create_date_text("timestamp").alias("create_date"),
-                F.lit("api").alias("create_user"),
-                "raw_data",
-            )
-            write_partitioned(records, tables, run, batch_id)
-            commits.advance(pos.next_positions(group, batch), run_id=run, batch_id=batch_id)
-        finally:
-            batch.unpersist()
-
-    stream = pos.from_positions(source.read_stream(spark, [error_topic]), saved)
-    run_batches(stream, handle, checkpoint, interval_seconds)
-    return tables
-
-
 def dead_letter_reprocess_stream(spark: SparkSession, data_dir: str, error_topic: str = DEFAULT_ERROR_TOPIC,
                                  group: str = DEAD_LETTER_REPROCESS_GROUP) -> DataFrame:
     """Stream the error topic from the group's saved positions and re-store each dead
@@ -578,9 +434,7 @@ def dead_letter_reprocess_stream(spark: SparkSession, data_dir: str, error_topic
     commits = CommitLog(f"{root}/commits", base=f"{data_dir.rstrip('/')}/group_offsets.parquet")
     routes = read_input(spark, data_dir, "topic_routes")
     tables = reprocess_dead_letters(spark, dump_log(data_dir), routes, commits, root, error_topic, group)
-    return spark.read.schema(ROUTED_RECORD).parquet(tables).select(
-        "keyspace", "table_name", "create_date", "create_user", "raw_data"
-    )
+    return stored_in_routes(spark, tables)
 
 
 MESSAGE_SIZE = T.StructType(

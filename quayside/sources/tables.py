@@ -54,6 +54,11 @@ def write_partitioned(records: DataFrame, root: str, run_id: str, batch_id: int)
     )
 
 
+def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of the schema, in its order and types."""
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class RecordTable:
     """A record table: keyspace and table name, plus where and how it is stored."""
@@ -75,16 +80,13 @@ class RecordTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
     def append(self, df: DataFrame, run_id: str | None = None, batch_id: int = 0) -> None:
         """Append df's record columns; extra columns are dropped, duplicates kept.
 
         Writing the same (run_id, batch_id) again replaces that write, which makes a
         replayed micro-batch idempotent.
         """
-        out = self._conform(df)
+        out = _conform(df, self.schema)
         if self.format == "parquet":
             run = run_id or uuid.uuid4().hex
             out.write.mode("overwrite").parquet(f"{self.path}/run={run}/batch={int(batch_id)}")
@@ -108,11 +110,9 @@ class RecordTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored row once per occurrence, with the declared schema."""
         if self.format != "parquet":
-            return (
-                spark.read.format(self.format)
-                .options(keyspace=self.keyspace, table=self.table, **self.options)
-                .schema(self.schema)
-                .load()
+            # Connectors read a table's own schema; many refuse a declared one.
+            return _conform(
+                spark.read.format(self.format).options(keyspace=self.keyspace, table=self.table, **self.options).load(), self.schema
             )
         try:
             return (
@@ -180,11 +180,9 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format != "parquet":
-            return (
-                spark.read.format(self.format)
-                .options(keyspace=self.keyspace, table=self.table, **self.options)
-                .schema(self.schema)
-                .load()
+            # Connectors read a table's own schema; many refuse a declared one.
+            return _conform(
+                spark.read.format(self.format).options(keyspace=self.keyspace, table=self.table, **self.options).load(), self.schema
             )
         stored = self._stored(spark)
         if stored is None:

@@ -168,6 +168,7 @@ class TopicLog:
         max_files_per_trigger: int | None = None,
         max_offsets_per_trigger: int | None = None,
         starting_offsets: str | None = None,
+        with_headers: bool = False,
     ) -> DataFrame:
         """The topics as a streaming DataFrame with the declared message schema (topics
         None: every topic of a log dump).
@@ -176,26 +177,29 @@ class TopicLog:
         file log always starts at its first file and positions are applied as a filter
         (see operators.positions.from_positions).
         """
+        schema = _schema(with_headers)
+        columns = [*TOPIC_COLUMNS, *(["headers"] if with_headers else [])]
         if self.format == "kafka":
             reader = spark.readStream.format("kafka").options(**self.options).option("subscribe", ",".join(topics))
             reader = reader.option("startingOffsets", starting_offsets or "earliest")
+            reader = reader.option("includeHeaders", str(with_headers).lower())
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-            return reader.load().select(TOPIC_COLUMNS)
+            return reader.load().select(columns)
         if self.dump:
             # The topic filter reaches each micro-batch's file scan; no topics: all of them.
-            reader = spark.readStream.schema(TOPIC_MESSAGE)
+            reader = spark.readStream.schema(schema)
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DUMP_FILES_PER_TRIGGER)
             stream = reader.parquet(files.table_pattern(self.path, self.dump))
             if topics is not None:
                 stream = stream.where(F.col("topic").isin(topics))
-            return stream.select(TOPIC_COLUMNS)
+            return stream.select(columns)
         streams = []
         for path in self._topic_paths(topics):
-            reader = spark.readStream.schema(TOPIC_MESSAGE)
+            reader = spark.readStream.schema(schema)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            streams.append(reader.parquet(path).select(TOPIC_COLUMNS))
+            streams.append(reader.parquet(path).select(columns))
         out = streams[0]
         for s in streams[1:]:
             out = out.unionByName(s)

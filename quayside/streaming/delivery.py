@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import STATUS_OK, dead_letter_text, decode_utf8, split_literal, utf8_status
-from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC
+from quayside.operators.dead_letters import DEFAULT_ERROR_TOPIC, text_headers
 from quayside.operators.positions import from_positions, next_positions, snapshot_positions, starting_offsets
 from quayside.operators.records import RecordPlan, record_plan, rejected_messages
 from quayside.sources import files
@@ -302,13 +302,11 @@ class IngestStream:
         """Publish records of a batch to the error topic; errors propagate.
 
         The value is exactly '<source topic>:<raw data>'. The record's create_date and
-        create_user ride along as message headers, so a replay of the dead letters can
-        rebuild the records without changing the value readers see.
+        create_user and its table ride along as message headers, so a replay of the dead
+        letters can rebuild the records without changing the value readers see.
         """
-        headers = F.array(
-            F.struct(F.lit("create_date").alias("key"), F.encode("create_date", "UTF-8").alias("value")),
-            F.struct(F.lit("create_user").alias("key"), F.encode("create_user", "UTF-8").alias("value")),
-        )
+        table = F.lit(f"{self.table.keyspace}.{self.table.table}")
+        headers = text_headers(create_date=F.col("create_date"), create_user=F.col("create_user"), table=table)
         letters = records.select(
             F.lit(self.error_topic).alias("topic"),
             dead_letter_text(self.topics[0], "raw_data").alias("value"),
