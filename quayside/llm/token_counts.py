@@ -124,7 +124,7 @@ class TokenCounter:
     def __init__(self, path: str):
         vocabulary = read_vocabulary(path)
         self.words = WordTransducer(vocabulary)
-        self.split_ascii = regex.compile(WORD).findall
+        self.split_known = regex.compile(WORD).findall
         self.split_any = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self.bytes = str.maketrans(byte_characters())
         self.segments = re.compile(SEGMENT).findall
@@ -133,9 +133,9 @@ class TokenCounter:
         self.known: dict[str, int] = {}
 
     def _words(self, text: str) -> list[bytes]:
-        """The words of a text; which characters are letters beyond ASCII is for the tokenizer to say."""
-        if text.isascii():
-            return [w.encode() for w in self.split_ascii(text)]
+        """The words of a text; the tokenizer says what characters are that newer Unicode versions add."""
+        if text.isascii() or text.strip().isprintable():
+            return [w.encode() for w in self.split_known(text)]
         return [w.translate(self.bytes).encode("latin-1") for w, _ in self.split_any(text)]
 
     def _segment(self, text: str) -> int:
