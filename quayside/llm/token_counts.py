@@ -156,7 +156,11 @@ class TokenCounter:
         pieces = self.segments(chunk)
         if len(pieces) < 2:
             return StateMap((chunk,), 0, None)
-        return StateMap((pieces[0],), sum(map(self._segment, pieces[1:-1])), (pieces[-1],))
+        inner = pieces[1:-1]
+        counts = list(map(self.known.get, inner))
+        if None in counts:
+            counts = [self._segment(p) if n is None else n for p, n in zip(inner, counts)]
+        return StateMap((pieces[0],), sum(counts), (pieces[-1],))
 
     def compose(self, a: StateMap, b: StateMap) -> StateMap:
         behind = a.head if a.tail is None else a.tail
