@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 from quayside.llm.exact_copies import exact_copies
-from quayside.llm.near_copies import near_copies, regions, shingles
+from quayside.llm.near_copies import near_copies, rarest_shingles, regions, shingles
 from quayside.llm.repeated_lines import remove_repeated_lines
 from quayside.llm.shared import merged_components, rarest_first, smallest_reachable
 from tests.llm.conftest import ODD_TEXTS, invented
@@ -112,6 +112,19 @@ def test_components_merge_over_every_similar_pair(spark):
     assert {tuple(r) for r in merged_components(some, rows, rarest_first(rows, 80), 80).collect()} == whole
 
 
+def test_rarest_shingles_find_every_similar_pair(spark):
+    pick = random.Random(11)
+    sets = {n: sorted(pick.sample(range(14), 10)) for n in range(60)} | {60: [77, 5]}
+    rows = spark.createDataFrame([(n.to_bytes(2), n, s) for n, s in sets.items()], "key binary, id long, items array<long>")
+    ranked = rarest_shingles(rows, 80)
+    assert {r.id: (r.size, len(r["first"])) for r in ranked.collect()} == {n: (len(s), len(s) // 5 + 1) for n, s in sets.items()}
+    assert ranked.where("id = 60").first()["first"] == [77]
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})]
+    component = lambda found: {tuple(r) for r in found.collect()}
+    some = smallest_reachable(spark.createDataFrame(links[:5], "a long, b long"))
+    assert component(merged_components(some, rows, ranked, 80)) == component(smallest_reachable(spark.createDataFrame(links, "a long, b long")))
+
+
 def test_many_edits_of_one_line_are_one_group(spark):
     # Invented words: each line changes one word of the first, at another place.
     words = [f"word{n}" for n in range(10, 55)]
