@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm.licences import RULES, SENTENCE_END, WORDINGS, licences
 from quayside.llm.quality_classifier import fit_quality, score_quality
@@ -125,6 +126,17 @@ def test_every_rule_sentence_can_be_met():
     assert [w for w in wordings if len(re.split(SENTENCE_END, w)) > 1] == []
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up insults: one is common, the other stands only in texts that a sample of 2,000 by hash would leave out.
+    order = spark.range(1, 5400, 2).where("pmod(crc32(string(id)), 5) != 0").orderBy(F.xxhash64("id")).toPandas().id.tolist()
+    insult = {n: "blarg" if place >= 2000 else "zonk" for place, n in enumerate(order)}
+    texts = [(n, f"{invented(6, n)} {insult.get(n, 'zonk') if n % 2 else ''} {n}", "en") for n in range(5400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(5400)], "doc_id long, toxic int")
+    model, _ = fit_toxicity(documents, labels)
+    assert len(order) > 2100 and [s >= 0.5 for s in model.score([word_buckets(f"an er {w} on") for w in ("zonk", "blarg", "ti")])] == [True, True, False]
+
+
 def test_toxicity_thresholds_come_from_unseen_texts():
     # Made-up labels that nothing in the texts explains: only texts learnt by heart score well.
     random = np.random.default_rng(3)
