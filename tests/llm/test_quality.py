@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quayside.llm.licences import RULES, SENTENCE_END, WORDINGS, licences
 from quayside.llm.quality_classifier import fit_quality, score_quality
 from quayside.llm.quality_rules import quality_rules
-from quayside.llm.toxicity import ConvolutionalClassifier, fit_toxicity, language_thresholds, score_toxicity, unseen_scores, word_buckets
+from quayside.llm.toxicity import BUCKETS, ConvolutionalClassifier, fit_toxicity, known_words, language_thresholds, score_toxicity, unseen_scores, word_buckets
+from quayside.session import shared_dir
 from tests.llm.conftest import ODD_TEXTS, invented
 
 
@@ -137,6 +138,37 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert len(order) > 2100 and [s >= 0.5 for s in model.score([word_buckets(f"an er {w} on") for w in ("zonk", "blarg", "ti")])] == [True, True, False]
 
 
+def test_toxicity_training_stores_less_than_the_texts_twice(spark):
+    # Made-up words, nearly all of them in one text only.
+    random = np.random.default_rng(5)
+    texts = [(n, " ".join(f"{k:x}" for k in random.integers(1 << 24, 1 << 28, 400)) + (" blarg" if n % 2 else ""), "en") for n in range(500)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(500)], "doc_id long, toxic int")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.glob("toxicity-*/*.parquet"))
+    before = size()
+    model, _ = fit_toxicity(spark.createDataFrame(texts, "doc_id long, text string, lang string"), labels)
+    assert model and 0 < size() - before < 1.5 * sum(len(t) for _, t, _ in texts)
+
+
+def test_unknown_words_can_be_left_out():
+    # Made-up texts of which a few words are known, with runs of unknown words of all lengths.
+    random = np.random.default_rng(4)
+    texts = [word_buckets(" ".join(random.choice(["blarg", "zonk", "ti", "er", "an", "on"], n))) for n in range(60)]
+    known = np.unique(np.concatenate([word_buckets("blarg zonk"), word_buckets("ti")]))
+    seen = np.zeros((2, BUCKETS + 1))
+    seen[:, known] = random.integers(20, 40, (2, len(known)))
+    whole = ConvolutionalClassifier.from_counts(seen, np.array([50, 50]))
+    numbers = np.full(BUCKETS + 1, len(known), np.int32)
+    numbers[known] = np.arange(len(known))
+    short, cut = whole.of(known), [known_words(ids, numbers) for ids in texts]
+    assert sum(map(len, cut)) < sum(map(len, texts))
+    target = np.arange(60) % 2
+    for model, own in ((whole, texts), (short, cut)):
+        model.train(own, target)
+    assert np.allclose(whole.score(texts), short.score(cut), atol=1e-4)
+    assert np.allclose(short.of(numbers[:-1]).score(texts), whole.score(texts), atol=1e-4)
+
+
 def test_toxicity_thresholds_come_from_unseen_texts():
     # Made-up labels that nothing in the texts explains: only texts learnt by heart score well.
     random = np.random.default_rng(3)
